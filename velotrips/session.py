@@ -43,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     found = _configured_checkpoint_dir(spark)
     if found:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(found)
         return found.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
