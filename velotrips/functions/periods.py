@@ -14,15 +14,15 @@ FALLBACK_MONTH = 1
 _TOKEN = r"^[0-9]{6}$|^[0-9]{4}$"
 
 
-def period_from_name(path: Column) -> Column:
-    """Struct(year int, month int, valid boolean) of a file name by the token rule.
-
-    Take the name after the last '/', cut it before the first '.', split it on '_'; the first token
-    of only ASCII digits that is 6 long (YYYYMM) or 4 long (YYYY, month 1) names the period. With
-    no such token, or a month outside 1..12, the period is 2020-01 and ``valid`` is false.
-    """
+def period_token(path: Column) -> Column:
+    """The period token of a file name: after the last '/', before the first '.', the first
+    '_'-separated token of only ASCII digits that is 6 or 4 long; NULL when there is none."""
     base = F.substring_index(F.substring_index(path, "/", -1), ".", 1)
-    token = F.get(F.filter(F.split(base, "_"), lambda t: t.rlike(_TOKEN)), 0)
+    return F.get(F.filter(F.split(base, "_"), lambda t: t.rlike(_TOKEN)), 0)
+
+
+def period_of_token(token: Column) -> Column:
+    """Struct(year, month, valid) of a period token; 2020-01 and not valid without a usable one."""
     year = F.substring(token, 1, 4).cast("int")
     month = F.when(F.length(token) == 6, F.substring(token, 5, 2).cast("int")).otherwise(F.lit(1))
     valid = token.isNotNull() & month.between(1, 12)
@@ -33,6 +33,16 @@ def period_from_name(path: Column) -> Column:
     )
 
 
+def period_from_name(path: Column) -> Column:
+    """Struct(year int, month int, valid boolean) of a file name by the token rule.
+
+    Take the name after the last '/', cut it before the first '.', split it on '_'; the first token
+    of only ASCII digits that is 6 long (YYYYMM) or 4 long (YYYY, month 1) names the period. With
+    no such token, or a month outside 1..12, the period is 2020-01 and ``valid`` is false.
+    """
+    return period_of_token(period_token(path))
+
+
 def archive_period(path: Column) -> Column:
     """Struct(year, month) from the leading six digits of an archive's file name."""
     digits = F.regexp_extract(F.substring_index(path, "/", -1), r"^([0-9]{6})", 1)

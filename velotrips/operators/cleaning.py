@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotrips.functions.membership import UNKNOWN, recode_membership
-from velotrips.functions.periods import period_from_name
+from velotrips.functions.periods import period_of_token, period_token
 from velotrips.functions.times import clock_time, epoch_seconds, rounded_duration
 
 REQUIRED = ["ride_id", "started_at", "ended_at"]
@@ -28,9 +28,13 @@ def fill_unknown(raw: DataFrame) -> DataFrame:
 
 
 def file_period(raw: DataFrame, file_column: str = "source_file") -> DataFrame:
-    """Add year and month from the name of each row's source file (2020-01 when it has none)."""
-    period = period_from_name(F.col(file_column))
-    return raw.withColumns({"year": period["year"], "month": period["month"]})
+    """Add year and month from the name of each row's source file (2020-01 when it has none).
+
+    The token is computed in a projection of its own so that the name is split once per row.
+    """
+    tokened = raw.withColumn("_period_token", period_token(F.col(file_column)))
+    period = period_of_token(F.col("_period_token"))
+    return tokened.withColumns({"year": period["year"], "month": period["month"]}).drop("_period_token")
 
 
 def cleaned_columns(started_at: Column, ended_at: Column) -> list[Column]:
