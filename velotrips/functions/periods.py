@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 FALLBACK_YEAR = 2020
 FALLBACK_MONTH = 1
 
-_TOKEN = r"^[0-9]{6}$|^[0-9]{4}$"
+# The first '_'-separated token made of exactly 6 or 4 ASCII digits: it starts the name or follows
+# a '_', and ends the name or precedes a '_'.
+_TOKEN = r"(?:^|_)([0-9]{6}|[0-9]{4})(?=_|$)"
 
 
 def period_token(path: Column) -> Column:
     """The period token of a file name: after the last '/', before the first '.', the first
-    '_'-separated token of only ASCII digits that is 6 or 4 long; NULL when there is none."""
+    '_'-separated token of only ASCII digits that is 6 or 4 long; NULL when there is none.
+
+    A regular-expression search (not a split and a lambda filter) keeps the expression inside
+    whole-stage code generation.
+    """
     base = F.substring_index(F.substring_index(path, "/", -1), ".", 1)
-    return F.get(F.filter(F.split(base, "_"), lambda t: t.rlike(_TOKEN)), 0)
+    token = F.regexp_extract(base, _TOKEN, 1)
+    return F.when(token != "", token)
 
 
 def period_of_token(token: Column) -> Column:

@@ -18,8 +18,14 @@ FILLED = ["rideable_type", "member_casual"]
 
 
 def drop_incomplete(raw: DataFrame) -> DataFrame:
-    """Drop rows lacking a ride id, a start time or an end time; nothing else is checked."""
-    return raw.na.drop(subset=REQUIRED)
+    """Drop rows lacking a ride id, a start time or an end time; nothing else is checked.
+
+    Written as IS NOT NULL predicates so that they reach the Parquet scan as pushed filters.
+    """
+    cond = None
+    for name in REQUIRED:
+        cond = F.col(name).isNotNull() if cond is None else cond & F.col(name).isNotNull()
+    return raw.where(cond)
 
 
 def fill_unknown(raw: DataFrame) -> DataFrame:
