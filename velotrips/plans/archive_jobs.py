@@ -12,6 +12,8 @@ from velotrips.sources.archives import (
     archive_manifest,
     archives_of_period,
     extract_archives,
+    typed_records,
+    unpack_with_status,
     unusable_archives,
 )
 from velotrips.sources.csv_files import land_raw_csv, read_landed_csv
@@ -30,20 +32,23 @@ def run_archive_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_manifest(trip_archives(spark, tables_dir))
 
 
-def usable_period_archives(archives: DataFrame, period: str) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """The archives of a period and the (path, status) of those that add no rows.
+def unpack_period(
+    spark: SparkSession, archives: DataFrame, period: str, staging_dir: str
+) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Unpack a period's archives once into a staging table; return its typed records and the
+    (path, status) of the archives that add no rows.
 
-    Raises NoUsableArchive when none of them is usable, before anything is written.
+    Raises NoUsableArchive when none of them is usable; only the staging folder has been written.
     """
     parse_period(period)
-    chosen = archives_of_period(archives, period)
-    manifest = archive_manifest(chosen)
-    statuses = [(r.path, r.status) for r in manifest.select("path", "status").collect()]
+    unpack_with_status(archives_of_period(archives, period)).write.mode("overwrite").parquet(staging_dir)
+    staged = spark.read.parquet(staging_dir)
+    statuses = [(r.path, r.status) for r in staged.where(F.col("member").isNull()).select("path", "status").collect()]
     bad = [(p, s) for p, s in statuses if s != "ok"]
     if len(bad) == len(statuses):
         listed = ", ".join(f"{p} ({s})" for p, s in bad) or "no archive"
         raise NoUsableArchive(f"period {period} has no usable archive: {listed}")
-    return chosen, bad
+    return typed_records(staged), bad
 
 
 def latest_usable_period(archives: DataFrame) -> str:
@@ -63,10 +68,8 @@ def land_archive_month(
     Returns the folder read back and the unusable archives by path.
     """
     year, month = parse_period(period)
-    chosen, bad = usable_period_archives(archives, period)
-    rows = extract_archives(chosen).select(
-        *RAW_COLUMNS, F.lit(year).alias("year"), F.lit(month).alias("month")
-    )
+    records, bad = unpack_period(spark, archives, period, fresh_dir(spark, "unpacked"))
+    rows = records.select(*RAW_COLUMNS, F.lit(year).alias("year"), F.lit(month).alias("month"))
     land_raw_csv(rows, landing_root)
     landed = read_landed_csv(spark, landing_root).where((F.col("year") == year) & (F.col("month") == month))
     return landed, bad
