@@ -18,6 +18,8 @@ CASES = [
     (aj.run_hourly_usage_by_weekday, aj.HOURLY_USAGE_BY_WEEKDAY_SQL),
     (aj.run_station_daily_activity, aj.STATION_DAILY_ACTIVITY_SQL),
     (aj.run_duration_distribution, aj.DURATION_DISTRIBUTION_SQL),
+    (aj.run_station_round_trips, aj.STATION_ROUND_TRIPS_SQL),
+    (aj.run_station_hourly_net_flow, aj.STATION_HOURLY_NET_FLOW_SQL),
 ]
 
 

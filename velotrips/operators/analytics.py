@@ -183,3 +183,45 @@ def top_departure_stations(records: DataFrame, n: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("departures")
     )
     return counts.orderBy(F.desc("departures"), "start_station_name").limit(n)
+
+
+def station_round_trips(enriched: DataFrame) -> DataFrame:
+    """Per period and start station name: departures, trips returning to the same name, their
+    share of departures and their mean duration (NULL when there is none)."""
+    named = enriched.where(F.col("start_station_name").isNotNull())
+    round_trip = F.coalesce(F.col("end_station_name") == F.col("start_station_name"), F.lit(False))
+    agg = named.groupBy(*PERIOD, F.col("start_station_name").alias("station_name")).agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count_if(round_trip).alias("round_trips"),
+        F.avg(F.when(round_trip, F.col(MINUTES))).alias("avg_round_trip_duration"),
+    )
+    return agg.select(
+        *PERIOD,
+        "station_name",
+        "departures",
+        "round_trips",
+        (F.col("round_trips") * F.lit(100.0) / F.col("departures")).alias("round_trip_share"),
+        "avg_round_trip_duration",
+    )
+
+
+def station_hourly_net_flow(enriched: DataFrame) -> DataFrame:
+    """Per station name, weekday and hour over all periods: departures (by the start's weekday and
+    hour), arrivals (by the end's) and net flow, the time-of-week profile used to plan rebalancing."""
+
+    def side(name: str, ts: str, is_start: bool) -> Column:
+        return F.struct(
+            F.col(name).alias("station_name"),
+            F.dayofweek(F.col(ts)).cast("long").alias("day_of_week"),
+            F.hour(F.col(ts)).cast("long").alias("hour"),
+            F.lit(is_start).alias("is_start"),
+        )
+
+    sides = enriched.select(
+        F.inline(F.array(side("start_station_name", "started_at", True), side("end_station_name", "ended_at", False)))
+    ).where(F.col("station_name").isNotNull())
+    agg = sides.groupBy("station_name", "day_of_week", "hour").agg(
+        F.count_if(F.col("is_start")).alias("departures"),
+        F.count_if(~F.col("is_start")).alias("arrivals"),
+    )
+    return agg.withColumn("net_flow", F.col("arrivals") - F.col("departures"))

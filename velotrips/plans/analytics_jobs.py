@@ -43,6 +43,14 @@ def run_duration_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     return analytics.duration_distribution(enriched_loaded(spark, tables_dir))
 
 
+def run_station_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.station_round_trips(enriched_loaded(spark, tables_dir))
+
+
+def run_station_hourly_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.station_hourly_net_flow(enriched_loaded(spark, tables_dir))
+
+
 def run_approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_duration_quantiles(enriched_loaded(spark, tables_dir))
 
@@ -141,3 +149,27 @@ SELECT year, month, user_type, band_start_minutes, CAST(count(*) AS BIGINT) AS r
        CAST(count(*) AS DOUBLE) * 100 / sum(count(*)) OVER (PARTITION BY year, month, user_type) AS share_of_type
 FROM b GROUP BY year, month, user_type, band_start_minutes
 """
+
+STATION_ROUND_TRIPS_SQL = f"""
+WITH enriched AS ({ENRICHED_TRIPS_SQL})
+SELECT year, month, start_station_name AS station_name, CAST(count(*) AS BIGINT) AS departures,
+       CAST(count(*) FILTER (WHERE end_station_name = start_station_name) AS BIGINT) AS round_trips,
+       CAST(count(*) FILTER (WHERE end_station_name = start_station_name) AS DOUBLE) * 100 / count(*)
+         AS round_trip_share,
+       avg(ride_duration_minutes) FILTER (WHERE end_station_name = start_station_name) AS avg_round_trip_duration
+FROM enriched WHERE start_station_name IS NOT NULL
+GROUP BY year, month, start_station_name
+"""
+
+STATION_HOURLY_NET_FLOW_SQL = f"""
+WITH enriched AS ({ENRICHED_TRIPS_SQL}),
+sides AS (SELECT start_station_name AS station_name, CAST(dayofweek(started_at) + 1 AS BIGINT) AS day_of_week,
+                 CAST(hour(started_at) AS BIGINT) AS hour, 1 AS d, 0 AS a
+          FROM enriched WHERE start_station_name IS NOT NULL
+          UNION ALL
+          SELECT end_station_name, CAST(dayofweek(ended_at) + 1 AS BIGINT), CAST(hour(ended_at) AS BIGINT), 0, 1
+          FROM enriched WHERE end_station_name IS NOT NULL)
+SELECT station_name, day_of_week, hour, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals,
+       CAST(sum(a) - sum(d) AS BIGINT) AS net_flow
+FROM sides GROUP BY station_name, day_of_week, hour
+"""
