@@ -18,24 +18,31 @@ _TOKEN = r"(?:^|_)([0-9]{6}|[0-9]{4})(?=_|$)"
 
 def period_token(path: Column) -> Column:
     """The period token of a file name: after the last '/', before the first '.', the first
-    '_'-separated token of only ASCII digits that is 6 or 4 long; NULL when there is none.
+    '_'-separated token of only ASCII digits that is 6 or 4 long; '' when there is none.
 
     A regular-expression search (not a split and a lambda filter) keeps the expression inside
     whole-stage code generation.
     """
     base = F.substring_index(F.substring_index(path, "/", -1), ".", 1)
-    token = F.regexp_extract(base, _TOKEN, 1)
-    return F.when(token != "", token)
+    return F.regexp_extract(base, _TOKEN, 1)
 
 
-def period_of_token(token: Column) -> Column:
-    """Struct(year, month, valid) of a period token; 2020-01 and not valid without a usable one."""
-    year = F.substring(token, 1, 4).cast("int")
-    month = F.when(F.length(token) == 6, F.substring(token, 5, 2).cast("int")).otherwise(F.lit(1))
-    valid = token.isNotNull() & month.between(1, 12)
+def period_code(path: Column) -> Column:
+    """The period of a file name as one integer 1YYYYMM ('YYYY' alone counts as January); below
+    1000000 when the name holds no token. The name is searched once; year, month and validity
+    follow by arithmetic (``period_of_code``)."""
+    token = period_token(path)
+    return F.substring(F.concat(F.lit("1"), token, F.lit("01")), 1, 7).cast("int")
+
+
+def period_of_code(code: Column) -> Column:
+    """Struct(year, month, valid) of a period code; 2020-01 and not valid without a usable one."""
+    month = code % 100
+    valid = (code >= 1000000) & month.between(1, 12)
+    year = (F.floor(code / 100) % 10000).cast("int")
     return F.struct(
         F.when(valid, year).otherwise(F.lit(FALLBACK_YEAR)).alias("year"),
-        F.when(valid, month).otherwise(F.lit(FALLBACK_MONTH)).alias("month"),
+        F.when(valid, month).otherwise(F.lit(FALLBACK_MONTH)).cast("int").alias("month"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     )
 
@@ -47,7 +54,7 @@ def period_from_name(path: Column) -> Column:
     of only ASCII digits that is 6 long (YYYYMM) or 4 long (YYYY, month 1) names the period. With
     no such token, or a month outside 1..12, the period is 2020-01 and ``valid`` is false.
     """
-    return period_of_token(period_token(path))
+    return period_of_code(period_code(path))
 
 
 def archive_period(path: Column) -> Column:

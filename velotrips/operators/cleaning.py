@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotrips.functions.membership import UNKNOWN, recode_membership
-from velotrips.functions.periods import period_of_token, period_token
+from velotrips.functions.periods import period_code, period_of_code
 from velotrips.functions.times import clock_time, epoch_seconds, rounded_duration
 
 REQUIRED = ["ride_id", "started_at", "ended_at"]
@@ -33,14 +33,30 @@ def fill_unknown(raw: DataFrame) -> DataFrame:
     return raw.na.fill(UNKNOWN, subset=FILLED)
 
 
-def file_period(raw: DataFrame, file_column: str = "source_file") -> DataFrame:
-    """Add year and month from the name of each row's source file (2020-01 when it has none).
+def file_period(raw: DataFrame, file_column: str = "source_file", with_valid: bool = False) -> DataFrame:
+    """Add year and month from the name of each row's source file (2020-01 when it has none),
+    and ``period_valid`` when asked.
 
-    The token is computed in a projection of its own so that the name is split once per row.
+    The name is searched once per row, in a projection of its own; year, month and validity are
+    integer arithmetic on the result. A filter on the period is best applied to the source files
+    first (see ``files_in_periods``), so that the search is not repeated inside a pushed filter.
     """
-    tokened = raw.withColumn("_period_token", period_token(F.col(file_column)))
-    period = period_of_token(F.col("_period_token"))
-    return tokened.withColumns({"year": period["year"], "month": period["month"]}).drop("_period_token")
+    coded = raw.withColumn("_period_code", period_code(F.col(file_column)))
+    period = period_of_code(F.col("_period_code"))
+    cols = {"year": period["year"], "month": period["month"]}
+    if with_valid:
+        cols["period_valid"] = period["valid"]
+    return coded.withColumns(cols).drop("_period_code")
+
+
+def files_in_periods(raw: DataFrame, first: int, last: int, file_column: str = "source_file") -> list[str]:
+    """Names of the source files whose period index (year * 100 + month) lies in [first, last].
+
+    One row per distinct file reaches the driver, never trip rows.
+    """
+    files = file_period(raw.select(file_column).distinct(), file_column)
+    index = F.col("year") * 100 + F.col("month")
+    return [r[0] for r in files.where(index.between(first, last)).select(file_column).collect()]
 
 
 def cleaned_columns(started_at: Column, ended_at: Column) -> list[Column]:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from velotrips.functions.geo import great_circle_km, valid_coordinate
 from velotrips.functions.membership import recode_membership
-from velotrips.functions.periods import period_from_name
 from velotrips.functions.times import (
     day_of_week,
     elapsed_minutes,
@@ -22,6 +21,7 @@ from velotrips.functions.times import (
     time_of_day,
     weekend_flag,
 )
+from velotrips.operators.cleaning import file_period
 from velotrips.operators.enrichment import MAX_DISTANCE_KM, MIN_WHOLE_MINUTES
 from velotrips.schemas import COORDINATES, RAW_COLUMNS
 
@@ -83,14 +83,8 @@ def trip_distance_km(records: DataFrame) -> DataFrame:
 
 def file_periods(records: DataFrame, file_column: str = "source_file") -> DataFrame:
     """One row per distinct source file with the year, month and validity of its name."""
-    files = records.select(file_column).distinct()
-    period = period_from_name(F.col(file_column))
-    return files.select(
-        file_column,
-        period["year"].alias("year"),
-        period["month"].alias("month"),
-        period["valid"].alias("valid"),
-    )
+    files = file_period(records.select(file_column).distinct(), file_column, with_valid=True)
+    return files.select(file_column, "year", "month", F.col("period_valid").alias("valid"))
 
 
 def membership_audit(records: DataFrame) -> DataFrame:
@@ -160,11 +154,7 @@ def late_rows(records: DataFrame) -> DataFrame:
     """Per source file with a valid period: rows starting before, after, or without a start."""
     started_month = F.year("started_at") * 12 + F.month("started_at")
     by_month = records.groupBy("source_file", started_month.alias("m")).agg(F.count(F.lit(1)).alias("n"))
-    period = period_from_name(F.col("source_file"))
-    tagged = by_month.select(
-        "source_file", "m", "n", period["year"].alias("year"), period["month"].alias("month"),
-        period["valid"].alias("valid"),
-    ).where(F.col("valid"))
+    tagged = file_period(by_month, with_valid=True).where(F.col("period_valid"))
     claimed = F.col("year") * 12 + F.col("month")
     return tagged.groupBy("source_file", "year", "month").agg(
         F.sum("n").cast("long").alias("rows"),
@@ -298,40 +288,26 @@ def quarantine_rows(records: DataFrame) -> DataFrame:
 
 
 def quality_counts(records: DataFrame) -> DataFrame:
-    """Per source period: rows surviving each stage, NULL ids and repeated ids among cleaned rows."""
-    period = period_from_name(F.col("source_file"))
-    reason = drop_reason()
-    tagged = records.select(
-        period["year"].alias("year"),
-        period["month"].alias("month"),
-        "ride_id",
-        reason.alias("reason"),
-    )
-    stage_of = {
-        "cleaned": ~F.coalesce(F.col("reason").isin(*DROP_RULES[:3]), F.lit(False)),
-        "staged": ~F.coalesce(F.col("reason").isin(*DROP_RULES[:5]), F.lit(False)),
-    }
-    counts = tagged.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(stage_of["cleaned"]).alias("cleaned_rows"),
-        F.count_if(stage_of["staged"]).alias("staged_rows"),
-        F.count_if(F.col("reason").isNull()).alias("enriched_rows"),
-        F.count_if(F.col("ride_id").isNull()).alias("null_ids"),
-    )
-    cleaned = tagged.where(stage_of["cleaned"])
-    repeated = (
-        repeated_ride_ids(cleaned)
-        .groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("repeated_ids"))
+    """Per source period: rows surviving each stage, NULL ids and repeated ids among cleaned rows.
+
+    One scan: rows are first counted per (period, ride id) with a flag per stage, which is also
+    the grouping that finds repeated ids, and those counts are summed per period.
+    """
+    reason = F.col("reason")
+    cleaned = ~F.coalesce(reason.isin(*DROP_RULES[:3]), F.lit(False))
+    staged = ~F.coalesce(reason.isin(*DROP_RULES[:5]), F.lit(False))
+    tagged = file_period(records).select("year", "month", "ride_id", drop_reason().alias("reason"))
+    per_id = tagged.groupBy("year", "month", "ride_id").agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(cleaned).alias("cleaned"),
+        F.count_if(staged).alias("staged"),
+        F.count_if(reason.isNull()).alias("enriched"),
     )
-    joined = counts.join(repeated, ["year", "month"], "left")
-    return joined.select(
-        "year",
-        "month",
-        "raw_rows",
-        "cleaned_rows",
-        "staged_rows",
-        "enriched_rows",
-        "null_ids",
-        F.coalesce("repeated_ids", F.lit(0)).cast("long").alias("repeated_ids"),
+    return per_id.groupBy("year", "month").agg(
+        F.sum("raw").cast("long").alias("raw_rows"),
+        F.sum("cleaned").cast("long").alias("cleaned_rows"),
+        F.sum("staged").cast("long").alias("staged_rows"),
+        F.sum("enriched").cast("long").alias("enriched_rows"),
+        F.coalesce(F.sum(F.when(F.col("ride_id").isNull(), F.col("raw"))), F.lit(0)).cast("long").alias("null_ids"),
+        F.count_if(F.col("ride_id").isNotNull() & (F.col("cleaned") > 1)).alias("repeated_ids"),
     )
