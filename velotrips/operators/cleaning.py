@@ -54,9 +54,10 @@ def files_in_periods(raw: DataFrame, first: int, last: int, file_column: str = "
 
     One row per distinct file reaches the driver, never trip rows.
     """
-    files = file_period(raw.select(file_column).distinct(), file_column)
-    index = F.col("year") * 100 + F.col("month")
-    return [r[0] for r in files.where(index.between(first, last)).select(file_column).collect()]
+    files = file_period(raw.select(file_column).distinct(), file_column).collect()
+    # The range test runs here, on the few file rows: as a Spark filter it would be pushed below
+    # the distinct and search every row's file name again.
+    return [r[file_column] for r in files if first <= r["year"] * 100 + r["month"] <= last]
 
 
 def cleaned_columns(started_at: Column, ended_at: Column) -> list[Column]:

@@ -154,14 +154,21 @@ def late_rows(records: DataFrame) -> DataFrame:
     """Per source file with a valid period: rows starting before, after, or without a start."""
     started_month = F.year("started_at") * 12 + F.month("started_at")
     by_month = records.groupBy("source_file", started_month.alias("m")).agg(F.count(F.lit(1)).alias("n"))
-    tagged = file_period(by_month, with_valid=True).where(F.col("period_valid"))
+    tagged = file_period(by_month, with_valid=True)
     claimed = F.col("year") * 12 + F.col("month")
-    return tagged.groupBy("source_file", "year", "month").agg(
+    # The period is a function of the file, so it is carried as an aggregate of the per-file rows
+    # and validity is tested on the result: a filter on the file's period before the aggregation
+    # would be pushed down to the raw rows.
+    per_file = tagged.groupBy("source_file").agg(
+        F.max("year").alias("year"),
+        F.max("month").alias("month"),
+        F.max("period_valid").alias("valid"),
         F.sum("n").cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("m") < claimed, F.col("n"))), F.lit(0)).cast("long").alias("before_period"),
         F.coalesce(F.sum(F.when(F.col("m") > claimed, F.col("n"))), F.lit(0)).cast("long").alias("after_period"),
         F.coalesce(F.sum(F.when(F.col("m").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("no_start"),
     )
+    return per_file.where(F.col("valid")).drop("valid")
 
 
 def station_pairs(records: DataFrame) -> DataFrame:
