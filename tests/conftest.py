@@ -1,5 +1,5 @@
 """Shared test fixtures: one local Spark session, the folders of the test tables, and a result
-comparison against DuckDB reference SQL."""
+comparison against DuckDB check SQL."""
 
 from __future__ import annotations
 

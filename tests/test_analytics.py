@@ -1,4 +1,4 @@
-"""Multi-month analytics agree with reference SQL; approximate summaries meet their error bounds;
+"""Multi-month analytics agree with check SQL; approximate summaries meet their error bounds;
 station identity groups equal a brute-force union-find."""
 
 import math
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_check_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), sql, tables)
 

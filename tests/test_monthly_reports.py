@@ -1,4 +1,4 @@
-"""The enriched trips and the three reports agree with reference SQL on the test tables."""
+"""The enriched trips and the three reports agree with check SQL on the test tables."""
 
 import pytest
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_check_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), sql, tables)
 

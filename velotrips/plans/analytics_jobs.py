@@ -67,7 +67,7 @@ def run_station_identity_groups(spark: SparkSession, tables_dir: str) -> DataFra
     return station_identity_groups(ride_records(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over the view ``loaded_trips``, used to test the jobs above.
+# Check SQL (DuckDB dialect) stating the expected result over the view ``loaded_trips``, used to test the jobs above.
 
 MONTHLY_SUMMARY_SQL = f"""
 WITH enriched AS ({ENRICHED_TRIPS_SQL}),

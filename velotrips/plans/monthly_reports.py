@@ -65,7 +65,7 @@ def run_rider_time_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rider_time_patterns(enriched_loaded(spark, tables_dir), by=BY_PERIOD)
 
 
-# Reference SQL (DuckDB dialect) over the view ``loaded_trips``, used to test the jobs above.
+# Check SQL (DuckDB dialect) stating the expected result over the view ``loaded_trips``, used to test the jobs above.
 
 STAGED_TRIPS_SQL = """
 SELECT ride_id, rideable_type, start_station_id, start_station_name, end_station_id, end_station_name,

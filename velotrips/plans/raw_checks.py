@@ -84,7 +84,7 @@ def run_quarantine_rows(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return write_table(quality.quarantine_rows(ride_records(spark, tables_dir)), out, partition_by=("reason",))
 
 
-# Reference SQL (DuckDB dialect) over the view ``ride_records``, used to test the jobs above.
+# Check SQL (DuckDB dialect) stating the expected result over the view ``ride_records``, used to test the jobs above.
 # Raw times are read as wall-clock timestamps (their UTC clock reading). NaN tests go through text
 # so that no optimizer statistics of the Parquet files can decide them.
 
