@@ -133,3 +133,23 @@ def test_golden_reports(golden):
     assert riders["unknown"].most_common_time_of_day == "Off Peak"
     no_r06 = golden["enriched"].where("ride_id <> 'r06'")
     assert {r.user_type: r.most_common_time_of_day for r in rider_behaviour(no_r06).collect()}["No"] == "Evening Rush"
+
+
+def test_command_line_clean_replaces_only_its_period(spark):
+    from velotrips.__main__ import main
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(folder, "trips_202401.csv"), "w") as fh:
+        fh.write(GOLDEN_CSV)
+    with open(os.path.join(folder, "trips_202402.csv"), "w") as fh:
+        fh.write(GOLDEN_CSV.replace("2024-01-0", "2024-02-0"))
+    store = os.path.join(tempfile.mkdtemp(prefix="run-"), "cleaned")
+    result = main(["clean", "--input", folder, "--output", store], spark=spark)
+    assert result["periods"] == [(2024, 1), (2024, 2)]
+    assert spark.read.parquet(store).count() == 32
+    january_only = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(january_only, "trips_202401.csv"), "w") as fh:
+        fh.write(GOLDEN_CSV.splitlines()[0] + "\n" + GOLDEN_CSV.splitlines()[1] + "\n")
+    main(["clean", "--input", january_only, "--output", store, "--files-per-period", "1"], spark=spark)
+    counts = {(r.year, r.month): r["count"] for r in spark.read.parquet(store).groupBy("year", "month").count().collect()}
+    assert counts == {(2024, 1): 1, (2024, 2): 16}
