@@ -42,3 +42,13 @@ def test_station_popularity_one_scan_equals_join(spark, odd_dir):
     assert sorted(map(tuple, a.select("year", "month", "station_name", "total_station_activity").collect())) == sorted(
         map(tuple, b.select("year", "month", "station_name", "total_station_activity").collect())
     )
+
+
+def test_rider_behaviour_one_scan_equals_join(spark, odd_dir):
+    from velotrips.operators.reports import rider_behaviour, rider_behaviour_joined
+
+    enriched = mr.enriched_loaded(spark, odd_dir)
+    keys = ["year", "month", "user_type", "total_rides", "weekend_rides", "weekday_rides", "most_common_time_of_day"]
+    a = rider_behaviour(enriched, by=("year", "month")).select(*keys)
+    b = rider_behaviour_joined(enriched, by=("year", "month")).select(*keys)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
