@@ -16,7 +16,8 @@ from velotrips.sources.archives import (
     unpack_with_status,
     unusable_archives,
 )
-from velotrips.sources.csv_files import land_raw_csv, read_landed_csv
+from velotrips.sources.csv_files import CSV_OPTIONS, read_landed_csv
+from velotrips.sources.store import write_one_period
 from velotrips.sources.landing import trip_archives
 
 
@@ -70,7 +71,7 @@ def land_archive_month(
     year, month = parse_period(period)
     records, bad = unpack_period(spark, archives, period, fresh_dir(spark, "unpacked"))
     rows = records.select(*RAW_COLUMNS, F.lit(year).alias("year"), F.lit(month).alias("month"))
-    land_raw_csv(rows, landing_root)
+    write_one_period(rows, landing_root, year, month, fmt="csv", options=CSV_OPTIONS)
     landed = read_landed_csv(spark, landing_root).where((F.col("year") == year) & (F.col("month") == month))
     return landed, bad
 
