@@ -68,3 +68,37 @@ def test_backfill_range_rerun_leaves_other_periods(spark, sf_small):
                                 store + "/c", "bf_wh.monthly_trips", "bf_marts")
     only = spark.table(single["peak_usage"]).where("year = 2024 AND month = 3")
     assert sorted(map(tuple, only.collect())) == sorted(r for r in before if r[-2:] == (2024, 3))
+
+
+def _zip_bytes(members):
+    import io
+    import zipfile
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for name, text in members.items():
+            zf.writestr(name, text)
+    return buf.getvalue()
+
+
+def test_refresh_rerun_with_empty_archive_empties_the_period(spark):
+    import tempfile
+
+    header = ("ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,"
+              "end_station_name,end_station_id,start_lat,start_lng,end_lat,end_lng,member_casual\n")
+    # Invented trips of one period, then a corrected archive of the same period without trips.
+    rows = header + ("a1,classic_bike,2024-03-01 08:00:00,2024-03-01 08:10:00,A,S1,B,S2,41.8,-87.6,41.81,-87.6,member\n"
+                     "a2,classic_bike,2024-03-02 18:00:00,2024-03-02 18:30:00,B,S2,A,S1,41.81,-87.6,41.8,-87.6,casual\n")
+    full = spark.createDataFrame([("landing/b1/202403-tripdata.zip", _zip_bytes({"202403-tripdata.csv": rows}))],
+                                 "path string, content binary")
+    empty = spark.createDataFrame([("landing/b2/202403-tripdata.zip", _zip_bytes({"202403-tripdata.csv": header}))],
+                                  "path string, content binary")
+    root = tempfile.mkdtemp(prefix="run-")
+    args = (root + "/store", "refresh_wh.monthly_trips", "refresh_stage", "refresh_marts", root + "/table")
+    run = mo.refresh_month(spark, full, "202403", *args)
+    assert spark.table(run.tables["peak_usage"]).groupBy().sum("rides_count").first()[0] == 2
+    assert run.checks["unique_ride_id"]["passed"] and run.unusable_archives == []
+    run = mo.refresh_month(spark, empty, "202403", *args)
+    assert spark.table("refresh_wh.monthly_trips").count() == 0
+    assert spark.read.parquet(root + "/store").count() == 0
+    assert spark.table(run.tables["peak_usage"]).count() == 0
