@@ -177,3 +177,17 @@ def test_report_invariants(spark, odd_dir):
         assert abs(sum(r.percentage_of_total_rides for r in rows) - 100) < 1e-9
         assert sum(r.total_rides for r in riders if (r.year, r.month) == key) == n
     assert all(r.weekend_rides + r.weekday_rides == r.total_rides for r in riders)
+
+
+def test_rows_in_periods_list_and_join_agree(spark, sf_small):
+    from velotrips.operators.cleaning import file_period, rows_in_periods
+    from velotrips.sources.landing import ride_records
+
+    records = ride_records(spark, sf_small)
+    listed = rows_in_periods(records, 202303, 202406)
+    joined = rows_in_periods(records, 202303, 202406, max_listed=2)
+    assert listed.count() == joined.count() > 0
+    assert listed.exceptAll(joined).count() == 0
+    periods = {(r.year, r.month) for r in file_period(listed).select("year", "month").distinct().collect()}
+    assert all(202303 <= y * 100 + m <= 202406 for y, m in periods)
+    assert "LeftSemi" in joined._jdf.queryExecution().optimizedPlan().toString()
