@@ -225,3 +225,14 @@ def station_hourly_net_flow(enriched: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_start")).alias("arrivals"),
     )
     return agg.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
+
+
+def station_bike_mix(enriched: DataFrame) -> DataFrame:
+    """Per period, start station name and bike type: departures and their share of the station's
+    departures in the period, for deciding where each kind of bike is wanted."""
+    named = enriched.where(F.col("start_station_name").isNotNull())
+    agg = named.groupBy(*PERIOD, F.col("start_station_name").alias("station_name"), "rideable_type").agg(
+        F.count(F.lit(1)).alias("departures")
+    )
+    station_total = F.sum("departures").over(Window.partitionBy(*PERIOD, "station_name"))
+    return agg.withColumn("share_of_station", F.col("departures") * F.lit(100.0) / station_total)

@@ -51,6 +51,10 @@ def run_station_hourly_net_flow(spark: SparkSession, tables_dir: str) -> DataFra
     return analytics.station_hourly_net_flow(enriched_loaded(spark, tables_dir))
 
 
+def run_station_bike_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.station_bike_mix(enriched_loaded(spark, tables_dir))
+
+
 def run_approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_duration_quantiles(enriched_loaded(spark, tables_dir))
 
@@ -173,3 +177,12 @@ SELECT station_name, day_of_week, hour, CAST(sum(d) AS BIGINT) AS departures, CA
        CAST(sum(a) - sum(d) AS BIGINT) AS net_flow
 FROM sides GROUP BY station_name, day_of_week, hour
 """
+
+STATION_BIKE_MIX_SQL = f"""
+WITH enriched AS ({ENRICHED_TRIPS_SQL})
+SELECT year, month, start_station_name AS station_name, rideable_type, CAST(count(*) AS BIGINT) AS departures,
+       CAST(count(*) AS DOUBLE) * 100 / sum(count(*)) OVER (PARTITION BY year, month, start_station_name)
+         AS share_of_station
+FROM enriched WHERE start_station_name IS NOT NULL
+GROUP BY year, month, start_station_name, rideable_type
+"""
