@@ -186,3 +186,10 @@ SELECT year, month, start_station_name AS station_name, rideable_type, CAST(coun
 FROM enriched WHERE start_station_name IS NOT NULL
 GROUP BY year, month, start_station_name, rideable_type
 """
+
+# The top-stations job counts exactly, so its result can be stated.
+APPROX_TOP_STATIONS_SQL = """
+SELECT start_station_name, CAST(count(*) AS BIGINT) AS departures
+FROM ride_records WHERE start_station_name IS NOT NULL
+GROUP BY start_station_name ORDER BY departures DESC, start_station_name LIMIT 20
+"""
