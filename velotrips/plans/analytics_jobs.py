@@ -193,3 +193,23 @@ SELECT start_station_name, CAST(count(*) AS BIGINT) AS departures
 FROM ride_records WHERE start_station_name IS NOT NULL
 GROUP BY start_station_name ORDER BY departures DESC, start_station_name LIMIT 20
 """
+
+# Station identity groups by reachability over the id-name pairs (a recursive closure; fine for
+# the number of stations, not a way to compute it at scale).
+STATION_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE pairs_all AS (
+  SELECT start_station_id AS id, start_station_name AS name FROM ride_records
+  WHERE start_station_id IS NOT NULL AND start_station_name IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, end_station_name FROM ride_records
+  WHERE end_station_id IS NOT NULL AND end_station_name IS NOT NULL),
+pairs AS (SELECT DISTINCT id, name FROM pairs_all),
+reach(id, other) AS (
+  SELECT id, id FROM pairs
+  UNION
+  SELECT r.id, p2.id FROM reach r JOIN pairs p1 ON p1.id = r.other JOIN pairs p2 ON p2.name = p1.name),
+comp AS (SELECT id, min(other) AS group_id FROM reach GROUP BY id)
+SELECT c.group_id, list_sort(list(DISTINCT p.id)) AS station_ids, list_sort(list(DISTINCT p.name)) AS station_names,
+       CAST(count(*) AS BIGINT) AS occurrences
+FROM pairs_all p JOIN comp c ON p.id = c.id GROUP BY c.group_id
+"""
