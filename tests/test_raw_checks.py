@@ -44,3 +44,13 @@ def test_quarantine_plus_enriched_is_everything(spark, odd_dir):
     total = ride_records(spark, odd_dir).count()
     counts = rc.run_quality_counts(spark, odd_dir).groupBy().sum("enriched_rows").first()[0]
     assert rc.run_quarantine_rows(spark, odd_dir).count() + counts == total
+
+
+def test_ride_id_checks_in_one_scan_agree_with_listings(spark, odd_dir):
+    from velotrips.operators import quality
+    from velotrips.sources.landing import loaded_trips
+
+    loaded = loaded_trips(spark, odd_dir)
+    checks = quality.ride_id_checks(loaded)
+    assert checks["unique_ride_id"] == quality.check_outcome(quality.repeated_ride_ids(loaded))
+    assert checks["not_null_ride_id"] == quality.check_outcome(quality.missing_ride_ids(loaded))

@@ -110,6 +110,23 @@ def repeated_ride_ids(trips: DataFrame, by: tuple[str, ...] = ("year", "month"))
     return counts.where(F.col("copies") > 1)
 
 
+def ride_id_checks(trips: DataFrame, by: tuple[str, ...] = ("year", "month")) -> dict:
+    """Both declared checks in one scan: ride ids repeated within a period, and rows without one.
+
+    Returns {"unique_ride_id": {...}, "not_null_ride_id": {...}}, each with pass/fail and the
+    number of listed ids or rows.
+    """
+    per_id = trips.groupBy(*by, "ride_id").agg(F.count(F.lit(1)).alias("n"))
+    row = per_id.agg(
+        F.count_if(F.col("ride_id").isNotNull() & (F.col("n") > 1)).alias("repeated"),
+        F.coalesce(F.sum(F.when(F.col("ride_id").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+    ).first()
+    return {
+        "unique_ride_id": {"passed": row["repeated"] == 0, "listed": int(row["repeated"])},
+        "not_null_ride_id": {"passed": row["missing"] == 0, "listed": int(row["missing"])},
+    }
+
+
 def check_outcome(listing: DataFrame) -> dict:
     """Pass or fail of a listing check, with the number of listed rows."""
     n = listing.count()
