@@ -52,3 +52,12 @@ def test_rider_behaviour_one_scan_equals_join(spark, odd_dir):
     a = rider_behaviour(enriched, by=("year", "month")).select(*keys)
     b = rider_behaviour_joined(enriched, by=("year", "month")).select(*keys)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_station_and_rider_report_order(spark, sf_mid):
+    stations = mr.run_station_popularity(spark, sf_mid).collect()
+    keys = [(-r.total_station_activity, r.station_name) for r in stations]
+    assert keys == sorted(keys) and len(keys) > 1
+    riders = mr.run_rider_behaviour(spark, sf_mid).collect()
+    keys = [(-r.total_rides, r.user_type) for r in riders]
+    assert keys == sorted(keys)
