@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrips.functions.periods import parse_period, period_text
+from velotrips.functions.periods import archive_period, parse_period, period_text
 from velotrips.schemas import RAW_COLUMNS
 from velotrips.session import fresh_dir
 from velotrips.sources.archives import (
@@ -53,12 +53,20 @@ def unpack_period(
 
 
 def latest_usable_period(archives: DataFrame) -> str:
-    """The latest period that has at least one usable archive."""
-    manifest = archive_manifest(archives).where(F.col("status") == "ok")
-    row = manifest.agg(F.max(F.col("year") * 100 + F.col("month")).alias("p")).first()
-    if row["p"] is None:
-        raise NoUsableArchive("no archive is usable")
-    return period_text(*divmod(int(row["p"]), 100))
+    """The latest period that has at least one usable archive.
+
+    Periods are listed from the archive names alone (the content column is not read); only the
+    archives of the candidate periods, newest first, are opened until one is usable.
+    """
+    period = archive_period(F.col("path"))
+    index = (period["year"] * 100 + period["month"]).alias("p")
+    candidates = [r["p"] for r in archives.select(index).where(F.col("p").isNotNull()).distinct().collect()]
+    for p in sorted(candidates, reverse=True):
+        text = period_text(*divmod(int(p), 100))
+        statuses = archive_manifest(archives_of_period(archives, text)).select("status").collect()
+        if any(r.status == "ok" for r in statuses):
+            return text
+    raise NoUsableArchive("no archive is usable")
 
 
 def land_archive_month(
