@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         from velotrips.sources.archives import read_archive_folder
 
         run = refresh_month(
-            spark, read_archive_folder(spark, args.archives), args.period, args.store, args.table,
+            spark, read_archive_folder(spark, args.archives, args.period), args.period, args.store, args.table,
             args.staging_schema, args.analytics_schema,
         )
         result = {"tables": run.tables, "checks": run.checks, "unusable_archives": run.unusable_archives}
