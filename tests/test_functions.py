@@ -191,3 +191,43 @@ def test_rows_in_periods_list_and_join_agree(spark, sf_small):
     periods = {(r.year, r.month) for r in file_period(listed).select("year", "month").distinct().collect()}
     assert all(202303 <= y * 100 + m <= 202406 for y, m in periods)
     assert "LeftSemi" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
+member_values = st.sampled_from(["member", "casual", "Member", "CASUAL", " member", "member ", None])
+file_names = st.sampled_from(["trips_202403_001.csv", "trips_2023_001_annual.csv", "202403-tripdata-001.csv",
+                              "trips_202413_001.csv", "trips_202401_001_r2.csv"])
+maybe_time = st.one_of(st.none(), instants)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.text("ABCDEF0123", min_size=1, max_size=4)),
+                          st.one_of(st.none(), st.sampled_from(["classic_bike", "electric_bike"])),
+                          maybe_time, st.integers(min_value=-4000, max_value=90000),
+                          member_values, file_names), min_size=1, max_size=30))
+def test_cleaning_matches_python(spark, rows):
+    from velotrips.operators.cleaning import clean_trips
+
+    raw = []
+    for ride, kind, start, seconds, member, name in rows:
+        end = start + dt.timedelta(seconds=seconds) if start is not None else None
+        raw.append((ride, kind, start, end, None, None, None, None, 41.8, -87.6, 41.81, -87.6, member, name))
+    schema = ("ride_id string, rideable_type string, started_at timestamp, ended_at timestamp, "
+              "start_station_name string, start_station_id string, end_station_name string, end_station_id string, "
+              "start_lat double, start_lng double, end_lat double, end_lng double, member_casual string, "
+              "source_file string")
+    got = sorted(((r[0], r[1], r[2] + 0.0, *r[3:]) for r in clean_trips(spark.createDataFrame(raw, schema)).select(
+        "ride_id", "rideable_type", "trip_duration_in_minutes", "start_time", "end_date", "membership", "year", "month"
+    ).collect()), key=repr)
+    periods = {"trips_202403_001.csv": (2024, 3), "trips_2023_001_annual.csv": (2023, 1),
+               "202403-tripdata-001.csv": (2020, 1), "trips_202413_001.csv": (2020, 1),
+               "trips_202401_001_r2.csv": (2024, 1)}
+    want = []
+    for ride, kind, start, seconds, member, name in rows:
+        if ride is None or start is None:
+            continue
+        end = start + dt.timedelta(seconds=seconds)
+        secs = int(end.timestamp() // 1) - int(start.timestamp() // 1)
+        rounded = float(math.floor(abs(secs) / 60 + 0.5) * (1 if secs >= 0 else -1)) + 0.0
+        code = {"member": "Yes", "casual": "No"}.get(member, "unknown")
+        want.append((ride, kind or "unknown", rounded, start.strftime("%H:%M:%S"), end.date(), code, *periods[name]))
+    assert got == sorted(want, key=repr)
