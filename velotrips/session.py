@@ -78,28 +78,22 @@ def ensure_local_dir(path: str) -> None:
         os.makedirs(local_path(path), exist_ok=True)
 
 
-_SHIPPED_KEY = "velotrips.package.shipped"
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers that run its Arrow batch functions.
 
-    A deployment normally ships it with ``--py-files``; when the workers cannot be assumed to
-    have it, a zip of the package is written once per application to the shared folder and added
-    with ``addPyFile``.
+    A zip of the package is written once per application to a local temporary file of the driver,
+    and ``addPyFile`` hands it to every executor, whatever store the shared folder is on.
     """
     sc = spark.sparkContext
-    if sc.getLocalProperty(_SHIPPED_KEY) == "1" or getattr(sc, "_velotrips_shipped", False):
+    if getattr(sc, "_velotrips_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = local_path(fresh_dir(spark, "pyfiles"))
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "velotrips.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="run-")), "velotrips.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     sc._velotrips_shipped = True
