@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from velotrips.session import ship_package
 
-SLICE_BYTES = 2_000_000  # text handled at once by a task; a longer document is taken alone
+SLICE_BYTES = 500_000  # text handled at once by a task; a longer document is taken alone
 SHINGLE_WORDS = 5
 
 IS_SPACE = np.zeros(256, bool)
@@ -61,10 +61,11 @@ class TextSlice:
     def raw(self, i: int) -> bytes:
         return self.data[self.offsets[i] : self.offsets[i + 1]].tobytes()
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end byte of every word, and where each document's words begin in them."""
+    def words(self, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end byte of every word, and where each document's words begin in them.
+        ``between`` tells for each byte value whether it separates words."""
         inside = np.zeros(len(self.data) + 1, bool)
-        inside[:-1] = ~IS_SPACE[self.data]
+        inside[:-1] = ~between[self.data]
         fresh = np.zeros(len(self.data) + 1, bool)
         fresh[self.offsets] = True
         before = np.concatenate(([False], inside[:-1]))
