@@ -98,8 +98,9 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, TextSlice]]:
     """Cut an Arrow batch into runs of rows with about ``SLICE_BYTES`` of text each."""
     text = batch.column(batch.schema.get_field_index(column))
-    if not pa.types.is_large_binary(text.type):
-        text = text.cast(pa.large_string()).cast(pa.large_binary())
+    if pa.types.is_string(text.type):
+        text = text.cast(pa.large_string())
+    text = text.cast(pa.large_binary())
     if text.null_count:
         text = text.fill_null(b"")
     _, offset_buffer, data_buffer = text.buffers()
