@@ -15,6 +15,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ FAMILIES = {
 FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs}
 N_FEATURES = 2048
 SAMPLE_PER_LANGUAGE = 500
+LEAST_SCORE = 0.2  # below it, a text resembles no learned language
 
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[97:123] = True
@@ -153,6 +155,24 @@ def _decide(models: Models, scores: dict[str, float]) -> tuple[str, float]:
     return best, sure * min(votes[best], default=1.0)
 
 
+def _predicted(models: Models, texts: TextSlice) -> tuple[list[str], list[float]]:
+    codes = _gram_codes(texts)
+    plain = np.concatenate([[0], np.cumsum(IS_LETTER[LOWER[texts.data]] & (texts.data < 128))])
+    scores = {}
+    for name, weights in models.weights.items():
+        each = weights[codes[0]] + weights[codes[1]] + weights[codes[2]]
+        sums = np.diff(np.concatenate([[0.0], np.cumsum(each)])[texts.offsets])
+        scores[name] = sums / np.maximum(np.diff(texts.offsets), 1) + weights[-1]
+    langs, sure = [], []
+    for i in range(len(texts)):
+        has_letter = plain[texts.offsets[i + 1]] > plain[texts.offsets[i]] or any(map(str.isalpha, texts.raw(i).decode()))
+        known = has_letter and models.languages
+        lang, score = _decide(models, {name: x[i] for name, x in scores.items()}) if known else (UNKNOWN, 0.0)
+        langs.append(lang)
+        sure.append(score)
+    return langs, sure
+
+
 def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
     """Predicted language of each document's whole text, one row per input row.
 
@@ -163,26 +183,31 @@ def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def work(rows: pa.RecordBatch, texts: TextSlice) -> dict:
-        models = shared.value
-        codes = _gram_codes(texts)
-        plain = np.concatenate([[0], np.cumsum(IS_LETTER[LOWER[texts.data]] & (texts.data < 128))])
-        size = np.diff(texts.offsets)
-        scores = {}
-        for name, weights in models.weights.items():
-            each = weights[codes[0]] + weights[codes[1]] + weights[codes[2]]
-            sums = np.diff(np.concatenate([[0.0], np.cumsum(each)])[texts.offsets])
-            scores[name] = sums / np.maximum(size, 1) + weights[-1]
-        found = []
-        for i in range(len(texts)):
-            has_letter = plain[texts.offsets[i + 1]] > plain[texts.offsets[i]] or any(map(str.isalpha, texts.raw(i).decode()))
-            known = has_letter and models.families
-            found.append(_decide(models, {name: x[i] for name, x in scores.items()}) if known else (UNKNOWN, 0.0))
-        return {"doc_id": rows.column("doc_id"), "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]}
+        langs, scores = _predicted(shared.value, texts)
+        return {"doc_id": rows.column("doc_id"), "lang_pred": langs, "score": scores}
 
     predicted = map_slices(texts_of(docs), "doc_id long, lang_pred string, score double", work)
     return predicted.select("doc_id", _held_out("doc_id").alias("held_out"), "lang_pred", "score")
 
 
+def keep_known_languages(docs: DataFrame, models: Models, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The documents whose text is in a learned language, with all their columns.
+
+    Dropped are texts that are ``und`` and those that no model recognises. A missing ``lang`` is
+    filled with the prediction.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def work(rows: pa.RecordBatch, texts: TextSlice) -> dict:
+        langs, scores = _predicted(shared.value, texts)
+        out = dict(zip(rows.schema.names, rows.columns))
+        out["lang"] = pc.coalesce(out["lang"], pa.array(langs, out["lang"].type))
+        keep = pa.array([s >= least_score and x != UNKNOWN for x, s in zip(langs, scores)])
+        return {name: column.filter(keep) for name, column in out.items()}
+
+    return map_slices(docs, ", ".join(f"`{n}` {t}" for n, t in docs.dtypes), work)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Languages of the ``documents`` table, by models trained on its labelled rows."""
     docs = read_table(spark, tables_dir, "documents")

@@ -117,7 +117,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
             out["text"] = values
         return out
 
-    return map_slices(plain, plain.schema.simpleString()[7:-1], work)
+    return map_slices(plain, ", ".join(f"`{n}` {t}" for n, t in plain.dtypes), work)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
