@@ -107,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
         doc, _, _, key = window_runs(texts)
         pairs = np.unique(np.stack([doc, key]), axis=1) if len(doc) else np.zeros((2, 0), np.int64)
         where = pa.array(pairs[0])
-        return {"doc_id": rows.column("doc_id").take(where), "content": rows.column("content").take(where), "key": pairs[1]}
+        return {"doc_id": rows.column("doc_id").take(where), "key": pairs[1]}
 
     def shared_runs(rows: pa.RecordBatch, texts: TextSlice) -> dict:
         doc, start, stop, key = window_runs(texts)
@@ -127,10 +127,11 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
 
     def cut(rows: pa.RecordBatch, texts: TextSlice) -> dict:
         out: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [], "kept": []}
+        contents = rows.column("content").to_pylist()
         for i, spans in enumerate(rows.column("spans").to_pylist()):
             raw = texts.raw(i)
             kept, at, removed = [], 0, []
-            for s in sorted((s["start"], s["end"]) for s in spans or ()):
+            for s in sorted((s["start"], s["end"]) for s in spans or () if s["content"] == contents[i]):
                 if removed and s[0] <= removed[-1][1]:
                     removed[-1][1] = max(removed[-1][1], s[1])
                 else:
@@ -145,19 +146,20 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
         return out | {"doc_id": rows.column("doc_id")}
 
     by_key = Window.partitionBy("key")
-    found = map_slices(texts.where(F.col("doc_id").isNotNull()), "doc_id long, content long, key long", keys)
+    found = map_slices(texts.where(F.col("doc_id").isNotNull()), "doc_id long, key long", keys)
     shared = (
         found.select("*", F.min("doc_id").over(by_key).alias("least"), F.max("doc_id").over(by_key).alias("most"))
         .where(F.col("least") < F.col("most"))
-        .groupBy("doc_id", "content")
+        .groupBy("doc_id")
         .agg(F.collect_set("key").alias("keys"))
     )
+    # Both joins read the texts by the same key and kind of join, so they are shuffled once.
     runs = map_slices(
-        texts.join(shared, ["doc_id", "content"]), "doc_id long, content long, key long, start long, text binary", shared_runs
+        texts.join(shared, "doc_id", "left"), "doc_id long, content long, key long, start long, text binary", shared_runs
     )
-    spans = _repeats(runs).groupBy("doc_id", "content").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = _repeats(runs).groupBy("doc_id").agg(F.collect_list(F.struct("content", "start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
-    return map_slices(texts.join(spans, ["doc_id", "content"], "left"), schema, cut)
+    return map_slices(texts.join(spans, "doc_id", "left"), schema, cut)
 
 
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
