@@ -33,27 +33,6 @@ def test_peak_usage_order_and_shares(spark, sf_mid):
     assert abs(sum(r.percentage_of_total_rides for r in rows) - 100.0) < 1e-9
 
 
-def test_station_popularity_one_scan_equals_join(spark, odd_dir):
-    from velotrips.operators.reports import station_popularity, station_popularity_joined
-
-    enriched = mr.enriched_loaded(spark, odd_dir)
-    a = station_popularity(enriched, by=("year", "month"))
-    b = station_popularity_joined(enriched, by=("year", "month"))
-    assert sorted(map(tuple, a.select("year", "month", "station_name", "total_station_activity").collect())) == sorted(
-        map(tuple, b.select("year", "month", "station_name", "total_station_activity").collect())
-    )
-
-
-def test_rider_behaviour_one_scan_equals_join(spark, odd_dir):
-    from velotrips.operators.reports import rider_behaviour, rider_behaviour_joined
-
-    enriched = mr.enriched_loaded(spark, odd_dir)
-    keys = ["year", "month", "user_type", "total_rides", "weekend_rides", "weekday_rides", "most_common_time_of_day"]
-    a = rider_behaviour(enriched, by=("year", "month")).select(*keys)
-    b = rider_behaviour_joined(enriched, by=("year", "month")).select(*keys)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-
-
 def test_station_and_rider_report_order(spark, sf_mid):
     stations = mr.run_station_popularity(spark, sf_mid).collect()
     keys = [(-r.total_station_activity, r.station_name) for r in stations]

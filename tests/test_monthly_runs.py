@@ -128,3 +128,20 @@ def test_command_line_refresh(spark):
     assert [p.split("/")[-2] for p, s in result["unusable_archives"]] == ["b2"]
     assert spark.table(result["tables"]["peak_usage"]).collect()[0].rides_count == 1
     assert spark.table("cli_wh.monthly_trips").select("year", "month").distinct().collect() == [(2024, 5)]
+
+
+def test_backfill_rerun_empties_periods_without_rows(spark, sf_small, tmp_path):
+    records = mo.ride_records(spark, sf_small).where("source_file LIKE 'trips_202403%' OR source_file LIKE 'trips_202404%'")
+    target = (str(tmp_path / "store"), "rerun_wh.monthly_trips", "rerun_marts", str(tmp_path / "table"))
+    mo.backfill_months(spark, records, "202403", "202404", *target)
+    march = spark.table(target[1]).where("month = 3").count()
+    assert spark.table(target[1]).where("month = 4").count() > 0 < march
+    tables = mo.backfill_months(spark, records.where("source_file LIKE 'trips_202403%'"), "202403", "202404", *target)
+    stores = [mo.read_store(spark, target[0]), spark.table(target[1]), *map(spark.table, tables.values())]
+    assert [df.where("month = 4").count() for df in stores] == [0] * 5
+    assert spark.table(target[1]).count() == march
+
+
+def test_views_follow_the_time_bands(monkeypatch):
+    monkeypatch.setattr(mo, "TIME_BANDS", ((0, 3, "Night"),))
+    assert "BETWEEN 0 AND 3 THEN 'Night'" in mo.enriched_model_sql("staged")

@@ -38,8 +38,7 @@ def file_period(raw: DataFrame, file_column: str = "source_file", with_valid: bo
     and ``period_valid`` when asked.
 
     The name is searched once per row, in a projection of its own; year, month and validity are
-    integer arithmetic on the result. A filter on the period is best applied to the source files
-    first (see ``files_in_periods``), so that the search is not repeated inside a pushed filter.
+    integer arithmetic on the result.
     """
     coded = raw.withColumn("_period_code", period_code(F.col(file_column)))
     period = period_of_code(F.col("_period_code"))
@@ -49,30 +48,11 @@ def file_period(raw: DataFrame, file_column: str = "source_file", with_valid: bo
     return coded.withColumns(cols).drop("_period_code")
 
 
-# Above this many source files, rows are selected with a semi-join instead of a literal list.
-MAX_LISTED_FILES = 100_000
-
-
-def rows_in_periods(
-    raw: DataFrame, first: int, last: int, file_column: str = "source_file", max_listed: int = MAX_LISTED_FILES
-) -> DataFrame:
-    """Rows whose source file's period index (year * 100 + month) lies in [first, last].
-
-    The period is a function of the file, so it is worked out once per distinct file. Up to
-    ``max_listed`` files, the matching names become a literal set that reaches the Parquet scan as
-    a pushed filter; with more files, a left semi-join with the per-file table is used, so nothing
-    that grows with the data is held on the driver or broadcast without bound. (A plain filter on
-    the derived period would be pushed below the distinct and search every row's file name again.)
-    """
-    files = file_period(raw.select(file_column).distinct(), file_column).limit(max_listed + 1).collect()
-    if len(files) <= max_listed:
-        names = [r[file_column] for r in files if first <= r["year"] * 100 + r["month"] <= last]
-        return raw.where(F.col(file_column).isin(names))
-    per_file = file_period(raw.groupBy(file_column).agg(F.count(F.lit(1)).alias("_rows")), file_column)
+def rows_in_periods(raw: DataFrame, first: int, last: int, file_column: str = "source_file") -> DataFrame:
+    """Rows whose source file's period index (year * 100 + month) lies in [first, last]; a test of
+    the file name in the scan's own stage, whatever the number of files."""
     index = F.col("year") * 100 + F.col("month")
-    # One conjunct that refers to the aggregate keeps the test above the aggregation.
-    keep = per_file.where(F.when(F.col("_rows") > 0, index.between(first, last)).otherwise(F.lit(False)))
-    return raw.join(keep.select(file_column), file_column, "left_semi").select(*raw.columns)
+    return file_period(raw, file_column).where(index.between(first, last)).select(*raw.columns)
 
 
 def cleaned_columns(started_at: Column, ended_at: Column) -> list[Column]:

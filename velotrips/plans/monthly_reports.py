@@ -123,21 +123,17 @@ FROM ({PEAK_USAGE_BY_MONTH_SQL}) p WHERE {LATEST_PERIOD_FILTER}
 """
 
 STATION_POPULARITY_BY_MONTH_SQL = f"""
-WITH enriched AS ({ENRICHED_TRIPS_SQL}),
-s AS (SELECT year, month, start_station_name AS station_name, count(*) AS n,
-             avg(ride_duration_minutes) AS d, avg(ride_distance_km) AS k
-      FROM enriched WHERE start_station_name IS NOT NULL GROUP BY ALL),
-e AS (SELECT year, month, end_station_name AS station_name, count(*) AS n,
-             avg(ride_duration_minutes) AS d, avg(ride_distance_km) AS k
-      FROM enriched WHERE end_station_name IS NOT NULL GROUP BY ALL)
-SELECT coalesce(s.year, e.year) AS year, coalesce(s.month, e.month) AS month,
-       coalesce(s.station_name, e.station_name) AS station_name,
-       CAST(coalesce(s.n, 0) AS BIGINT) AS total_rides_started,
-       CAST(coalesce(e.n, 0) AS BIGINT) AS total_rides_ended,
-       CAST(coalesce(s.n, 0) + coalesce(e.n, 0) AS BIGINT) AS total_station_activity,
-       coalesce(s.d, 0) AS avg_start_ride_duration, coalesce(e.d, 0) AS avg_end_ride_duration,
-       coalesce(s.k, 0) AS avg_start_ride_distance, coalesce(e.k, 0) AS avg_end_ride_distance
-FROM s FULL OUTER JOIN e ON s.year = e.year AND s.month = e.month AND s.station_name = e.station_name
+SELECT year, month, visit.name AS station_name,
+       CAST(count_if(visit.departs) AS BIGINT) AS total_rides_started, CAST(count_if(NOT visit.departs) AS BIGINT) AS total_rides_ended,
+       count(*) AS total_station_activity,
+       coalesce(avg(ride_duration_minutes) FILTER (WHERE visit.departs), 0) AS avg_start_ride_duration,
+       coalesce(avg(ride_duration_minutes) FILTER (WHERE NOT visit.departs), 0) AS avg_end_ride_duration,
+       coalesce(avg(ride_distance_km) FILTER (WHERE visit.departs), 0) AS avg_start_ride_distance,
+       coalesce(avg(ride_distance_km) FILTER (WHERE NOT visit.departs), 0) AS avg_end_ride_distance
+FROM (SELECT *, unnest([{{'name': start_station_name, 'departs': true}},
+                        {{'name': end_station_name, 'departs': false}}]) AS visit
+      FROM ({ENRICHED_TRIPS_SQL}))
+WHERE visit.name IS NOT NULL GROUP BY ALL
 """
 
 STATION_POPULARITY_SQL = f"""
@@ -146,28 +142,21 @@ SELECT station_name, total_rides_started, total_rides_ended, total_station_activ
 FROM ({STATION_POPULARITY_BY_MONTH_SQL}) p WHERE {LATEST_PERIOD_FILTER}
 """
 
+# Sums per time band, rolled up to the rider type; the first band by size names the favourite.
 RIDER_BEHAVIOUR_BY_MONTH_SQL = f"""
-WITH enriched AS ({ENRICHED_TRIPS_SQL}),
-bands AS (SELECT year, month, member_casual AS user_type, time_of_day, count(*) AS n
-          FROM enriched GROUP BY ALL),
-top AS (SELECT year, month, user_type, time_of_day FROM (
-          SELECT *, row_number() OVER (PARTITION BY year, month, user_type ORDER BY n DESC, time_of_day) AS rn
-          FROM bands) WHERE rn = 1),
-m AS (SELECT year, month, member_casual AS user_type, count(*) AS total_rides,
-             avg(ride_duration_minutes) AS avg_ride_duration, avg(ride_distance_km) AS avg_ride_distance,
-             count(*) FILTER (WHERE is_weekend_ride) AS weekend_rides,
-             count(*) FILTER (WHERE NOT is_weekend_ride) AS weekday_rides,
-             min(ride_distance_km) AS min_ride_distance, max(ride_distance_km) AS max_ride_distance,
-             avg(ride_distance_km / nullif(ride_duration_minutes, 0) * 60) AS avg_speed
-      FROM enriched GROUP BY ALL)
-SELECT m.year, m.month, m.user_type, CAST(total_rides AS BIGINT) AS total_rides, avg_ride_duration,
-       avg_ride_distance, CAST(weekend_rides AS BIGINT) AS weekend_rides,
-       CAST(weekday_rides AS BIGINT) AS weekday_rides, top.time_of_day AS most_common_time_of_day,
-       min_ride_distance, max_ride_distance,
-       CAST(round(CAST(avg_speed AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_speed_kmh,
-       CAST(round(CAST(weekend_rides * 100.0 / nullif(total_rides, 0) AS DECIMAL(38, 12)), 2) AS DOUBLE)
-         AS weekend_ride_percentage
-FROM m JOIN top ON m.year = top.year AND m.month = top.month AND m.user_type = top.user_type
+SELECT year, month, user_type, CAST(sum(n) AS BIGINT) AS total_rides, sum(minutes) / sum(n) AS avg_ride_duration,
+       sum(km) / sum(n) AS avg_ride_distance, CAST(sum(free_days) AS BIGINT) AS weekend_rides,
+       CAST(sum(n - free_days) AS BIGINT) AS weekday_rides,
+       first(time_of_day ORDER BY n DESC, time_of_day) AS most_common_time_of_day,
+       min(shortest) AS min_ride_distance, max(longest) AS max_ride_distance,
+       round(60 * sum(pace) / sum(n), 2) AS avg_speed_kmh,
+       round(CAST(100.0 * sum(free_days) / sum(n) AS DOUBLE), 2) AS weekend_ride_percentage
+FROM (SELECT year, month, member_casual AS user_type, time_of_day, count(*) AS n,
+             sum(ride_duration_minutes) AS minutes, sum(ride_distance_km) AS km,
+             count_if(is_weekend_ride) AS free_days, min(ride_distance_km) AS shortest,
+             max(ride_distance_km) AS longest, sum(ride_distance_km / ride_duration_minutes) AS pace
+      FROM ({ENRICHED_TRIPS_SQL}) GROUP BY ALL)
+GROUP BY year, month, user_type
 """
 
 RIDER_BEHAVIOUR_SQL = f"""
