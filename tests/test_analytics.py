@@ -21,6 +21,7 @@ CASES = [
     (aj.run_station_round_trips, aj.STATION_ROUND_TRIPS_SQL),
     (aj.run_station_hourly_net_flow, aj.STATION_HOURLY_NET_FLOW_SQL),
     (aj.run_station_bike_mix, aj.STATION_BIKE_MIX_SQL),
+    (aj.run_speed_outliers, aj.SPEED_OUTLIERS_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (sj.run_write_month_parquet, sj.WRITE_MONTH_PARQUET_SQL),
     (sj.run_read_month_parquet, sj.READ_MONTH_PARQUET_SQL),
     (sj.run_load_month_table, sj.LOAD_MONTH_TABLE_SQL),
+    (sj.run_load_checked_months, sj.LOAD_CHECKED_MONTHS_SQL),
     (sj.run_month_table_scan, sj.MONTH_TABLE_SCAN_SQL),
     (sj.run_land_raw_csv, sj.LAND_RAW_CSV_SQL),
 ]

@@ -58,6 +58,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--output", required=True)
     ingest.add_argument("--checkpoint", required=True)
     ingest.add_argument("--max-files-per-trigger", type=int)
+    load = sub.add_parser("load", help="load stored months that pass the ride id checks into the monthly table")
+    load.add_argument("--store", required=True)
+    load.add_argument("--table", required=True)
+    load.add_argument("--checks-table", required=True)
+    load.add_argument("--report-only", action="store_true", help="load months that fail the checks as well")
     return parser
 
 
@@ -90,6 +95,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
 
         run = build_monthly_models(spark, args.table, args.period, args.staging_schema, args.analytics_schema)
         result = {"views": run.views, "tables": run.tables, "checks": run.checks}
+    elif args.command == "load":
+        from velotrips.plans.storage_jobs import load_checked_months
+
+        checks = load_checked_months(spark, args.store, args.table, args.checks_table, not args.report_only)
+        kept_back = [] if args.report_only else [f"{r.year}{r.month:02}" for r in checks.where("NOT passed").collect()]
+        result = {"table": args.table, "kept_back": sorted(kept_back)}
+        if kept_back:
+            raise SystemExit(f"months that fail the ride id checks were not loaded: {', '.join(sorted(kept_back))}")
     else:
         from velotrips.streaming.ingest import incremental_ingest
 

@@ -20,9 +20,11 @@ LAST_BAND_START = 60
 
 
 def monthly_summary(enriched: DataFrame) -> DataFrame:
-    """One row of headline figures per period."""
+    """One row of headline figures per period, in one aggregation. The station names of a period
+    are gathered as a set, which is as large as the station list."""
     rider = F.col("member_casual")
-    main = enriched.groupBy(*PERIOD).agg(
+    stations = F.array_union(F.collect_set("start_station_name"), F.collect_set("end_station_name"))
+    return enriched.groupBy(*PERIOD).agg(
         F.count(F.lit(1)).alias("rides"),
         F.count_if(rider == MEMBER_CODE).alias("member_rides"),
         F.count_if(rider == CASUAL_CODE).alias("casual_rides"),
@@ -31,12 +33,7 @@ def monthly_summary(enriched: DataFrame) -> DataFrame:
         F.avg(MINUTES).alias("avg_duration"),
         F.avg(KM).alias("avg_distance"),
         F.sum(KM).alias("total_distance_km"),
-    )
-    names = station_sides(enriched, PERIOD).select(*PERIOD, "station_name").distinct()
-    stations = names.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("stations_used"))
-    joined = main.join(stations, PERIOD, "left")
-    return joined.select(
-        *main.columns, F.coalesce("stations_used", F.lit(0)).cast("long").alias("stations_used")
+        F.size(stations).cast("long").alias("stations_used"),
     )
 
 

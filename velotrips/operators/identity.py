@@ -1,11 +1,7 @@
 """Station identities: connected groups of station ids and names linked through shared use.
 
 An id and a name are linked when some trip end carries both. The groups are the connected
-components of that bipartite graph, found by min-label propagation: every id starts with itself
-as label, and each round a name takes the least label of its ids and an id the least label of its
-names. The number of rounds is the longest id-name chain, not the data size; each round is two
-joins and two aggregations over the distinct pairs, and the labels are checkpointed to the shared
-checkpoint folder every round so lineage stays short and a lost executor recomputes one round.
+components of that graph over the distinct pairs, named by their least id.
 """
 
 from __future__ import annotations
@@ -13,46 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotrips.operators.components import connected_components
 from velotrips.operators.quality import station_pairs
 from velotrips.session import shared_dir
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def station_identity_groups(records: DataFrame) -> DataFrame:
-    pairs = (
-        station_pairs(records)
-        .groupBy("station_id", "station_name")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    pairs = _checkpointed(pairs)
-    id_label = pairs.select("station_id").distinct().select("station_id", F.col("station_id").alias("label"))
-    while True:
-        name_label = (
-            pairs.join(id_label, "station_id")
-            .groupBy("station_name")
-            .agg(F.min("label").alias("label"))
-        )
-        new_id_label = _checkpointed(
-            pairs.join(name_label, "station_name")
-            .groupBy("station_id")
-            .agg(F.min("label").alias("label"))
-        )
-        changed = (
-            new_id_label.alias("n")
-            .join(id_label.alias("o"), "station_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        id_label = new_id_label
-        if changed == 0:
-            break
-    labelled = pairs.join(id_label, "station_id")
-    return labelled.groupBy(F.col("label").alias("group_id")).agg(
+    shared_dir(records.sparkSession)
+    pairs = station_pairs(records).groupBy("station_id", "station_name").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    # The leading number keeps ids and names apart and puts ids first, so an id names each group.
+    station = F.concat(F.lit("1"), "station_id")
+    groups = connected_components(pairs.select(station.alias("id"), F.concat(F.lit("2"), "station_name").alias("name")))
+    labelled = pairs.join(groups, station == F.col("node"))
+    return labelled.groupBy(F.substring("component", 2, 1 << 30).alias("group_id")).agg(
         F.sort_array(F.collect_set("station_id")).alias("station_ids"),
         F.sort_array(F.collect_set("station_name")).alias("station_names"),
         F.sum("n").cast("long").alias("occurrences"),

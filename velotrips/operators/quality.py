@@ -335,3 +335,25 @@ def quality_counts(records: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("ride_id").isNull(), F.col("raw"))), F.lit(0)).cast("long").alias("null_ids"),
         F.count_if(F.col("ride_id").isNotNull() & (F.col("cleaned") > 1)).alias("repeated_ids"),
     )
+
+
+# Highest plausible speed in km/h by bike type; every other type has the bound under None.
+PLAUSIBLE_KMH = {"classic_bike": 40.0, "docked_bike": 40.0, None: 50.0}
+
+
+def speed_outliers(enriched: DataFrame, bounds: dict[str | None, float] = PLAUSIBLE_KMH) -> DataFrame:
+    """Enriched trips faster than the bound of their bike type, with speed and bound."""
+    bound = F.lit(bounds[None])
+    for kind, most in bounds.items():
+        if kind is not None:
+            bound = F.when(F.col("rideable_type") == kind, most).otherwise(bound)
+    speed = F.col("ride_distance_km") / F.col("ride_duration_minutes") * 60
+    return (
+        enriched.withColumns({"speed_kmh": speed, "max_speed_kmh": bound})
+        .where(F.col("speed_kmh") > F.col("max_speed_kmh"))
+        .select(
+            "ride_id", "rideable_type", "start_station_name", "end_station_name", "start_lat", "start_lng", "end_lat",
+            "end_lng", "started_at", "ended_at", "ride_duration_minutes", "ride_distance_km", "speed_kmh",
+            "max_speed_kmh", "year", "month",
+        )
+    )

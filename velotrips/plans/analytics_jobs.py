@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velotrips.operators import analytics
 from velotrips.operators.identity import station_identity_groups
+from velotrips.operators.quality import speed_outliers
 from velotrips.operators.reports import station_popularity
 from velotrips.plans.monthly_reports import BY_PERIOD, ENRICHED_TRIPS_SQL, STATION_POPULARITY_BY_MONTH_SQL, enriched_loaded
 from velotrips.sources.landing import ride_records
@@ -55,6 +56,10 @@ def run_station_bike_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.station_bike_mix(enriched_loaded(spark, tables_dir))
 
 
+def run_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return speed_outliers(enriched_loaded(spark, tables_dir))
+
+
 def run_approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_duration_quantiles(enriched_loaded(spark, tables_dir))
 
@@ -213,3 +218,11 @@ SELECT c.group_id, list_sort(list(DISTINCT p.id)) AS station_ids, list_sort(list
        CAST(count(*) AS BIGINT) AS occurrences
 FROM pairs_all p JOIN comp c ON p.id = c.id GROUP BY c.group_id
 """
+
+SPEED_OUTLIERS_SQL = f"""
+SELECT ride_id, rideable_type, start_station_name, end_station_name, start_lat, start_lng, end_lat, end_lng,
+       started_at, ended_at, ride_duration_minutes, ride_distance_km,
+       60 * ride_distance_km / ride_duration_minutes AS speed_kmh,
+       if(rideable_type IN ('classic_bike', 'docked_bike'), 40, 50)::DOUBLE AS max_speed_kmh, year, month
+FROM ({ENRICHED_TRIPS_SQL}) WHERE 60 * ride_distance_km / ride_duration_minutes > max_speed_kmh
+"""
