@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Trip times are stored as instants whose UTC clock reading is the local wall-clock time. Every
 # hour, weekday, date and clock-time derivation must therefore run in a UTC session.
@@ -60,6 +60,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/velotrips/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new folder under the shared folder and read back.
+
+    Later steps start from the files, so a lost executor does not repeat what came before, and the
+    shuffle files of these rows leave the executors' disks as soon as they are written.
+    """
+    spark = rows.sparkSession
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, folder = spark.conf.get(setting), fresh_dir(spark, name)
+    spark.conf.set(setting, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local-mode paths can be handed to Python file APIs."""
     if path.startswith("file://"):
