@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velotrips.llm.text_arrays import TextSlice, map_slices, slices, texts_of
-from velotrips.session import ship_package
+from velotrips.session import ship_package, stored
 from velotrips.sources.landing import read_table
 
 WINDOW_BYTES, SEED_BYTES = 50, 20
@@ -153,13 +153,15 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
         .groupBy("doc_id")
         .agg(F.collect_set("key").alias("keys"))
     )
-    # Both joins read the texts by the same key and kind of join, so they are shuffled once.
+    # Each step is stored, so the shuffles of keys, of runs and of texts never fill the disks together.
     runs = map_slices(
-        texts.join(shared, "doc_id", "left"), "doc_id long, content long, key long, start long, text binary", shared_runs
+        texts.join(stored(shared, "shared-keys"), "doc_id"),
+        "doc_id long, content long, key long, start long, text binary",
+        shared_runs,
     )
     spans = _repeats(runs).groupBy("doc_id").agg(F.collect_list(F.struct("content", "start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
-    return map_slices(texts.join(spans, "doc_id", "left"), schema, cut)
+    return map_slices(texts.join(stored(spans, "repeated-spans"), "doc_id", "left"), schema, cut)
 
 
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
