@@ -159,9 +159,10 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
         "doc_id long, content long, key long, start long, text binary",
         shared_runs,
     )
-    spans = _repeats(runs).groupBy("doc_id").agg(F.collect_list(F.struct("content", "start", "end")).alias("spans"))
+    ranges = stored(_repeats(runs), "repeated-ranges")
+    spans = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("content", "start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
-    return map_slices(texts.join(stored(spans, "repeated-spans"), "doc_id", "left"), schema, cut)
+    return map_slices(texts.join(spans, "doc_id", "left"), schema, cut)
 
 
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
