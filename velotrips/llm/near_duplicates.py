@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from velotrips.llm.text_arrays import TextSlice, map_slices, mix, shingle_hashes, texts_of
 from velotrips.operators.components import connected_components
-from velotrips.session import fresh_dir, ship_package
+from velotrips.session import ship_package, stored
 from velotrips.sources.landing import read_table
 
 LEAST_PERCENT = 75
@@ -192,7 +192,8 @@ def _clusters(classes: DataFrame) -> DataFrame:
     looked_up = classes.mapInArrow(keys, "key long, node long")
     shared = looked_up.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     met = looked_up.join(shared, "key").join(classes, "node")
-    return connected_components(_links_in_groups(met, "key", ["signature"], _near_signatures))
+    links = _links_in_groups(met, "key", ["signature"], _near_signatures)
+    return connected_components(stored(links, "signature-links"))
 
 
 def _confirmed_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -227,10 +228,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     the links of all their texts. Rows without an id join a group but never name it; where a whole
     group lacks ids, ``component_id`` is null and its rows are kept. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    folder = fresh_dir(spark, "near-duplicates")
-    _shingled(docs).write.parquet(folder)
-    shingled = spark.read.parquet(folder)
+    shingled = stored(_shingled(docs), "near-duplicates")
     named = shingled.where(F.col("signature").isNotNull()).groupBy("content").agg(
         F.min("doc_id").alias("node"), F.min("signature").alias("signature")
     )
@@ -238,8 +236,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     links = _confirmed_links(docs, classes, _clusters(classes))
     several = shingled.groupBy("doc_id").agg(F.min("content").alias("x"), F.max("content").alias("y")).where("x != y")
     repeated = shingled.join(several, "doc_id", "left_semi").join(named, "content").select("doc_id", "node")
-    links = links.union(repeated)
-    groups = connected_components(links)
+    groups = connected_components(stored(links.union(repeated), "document-links"))
     found = shingled.join(named.select("content", "node"), "content", "left").join(groups, "node", "left")
     group = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node"))
     return found.select(
@@ -251,7 +248,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without all but one of each near-duplicate group, and without repeated rows."""
     dropped = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return docs.join(stored(dropped, "dropped"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
