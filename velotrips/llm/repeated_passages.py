@@ -2,9 +2,10 @@
 
 Every 50-byte window is filed under the least hash of the 20-byte strings in it, so equal windows
 meet under the same key wherever they stand, and neighbouring windows mostly share their key and
-travel together as one run of text. A first shuffle of keys alone finds those that several
-documents have. Only runs under such keys are compared: read in order of document, a window that
-an earlier document has shown is a repeat.
+form one run. A first shuffle of hashes alone finds the first document of every run. In all later
+documents the whole run is a repeat, so copies never send any text. The rest is partial repeats: only
+where runs of one key differ and start in different documents, the text of each, once, is compared
+window by window. Read in order of document, a window that an earlier document has shown is a repeat.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velotrips.llm.text_arrays import TextSlice, map_slices, slices, texts_of
+from velotrips.llm.text_arrays import TextSlice, map_slices, mix, slices, texts_of
 from velotrips.session import ship_package, stored
 from velotrips.sources.landing import read_table
 
@@ -25,11 +26,12 @@ WINDOW_BYTES, SEED_BYTES = 50, 20
 SEEDS = WINDOW_BYTES - SEED_BYTES + 1
 
 
-def window_runs(texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one key: document, first window, end of windows, key."""
+def window_runs(texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one key: document, first window, end of windows, key, and a
+    hash of the run's text."""
     n = len(texts.data) - WINDOW_BYTES + 1
     if n < 1:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     at = np.arange(len(texts.data) - SEED_BYTES + 1)
     least, reach = texts.hashes(at, at + SEED_BYTES, lower=False).view(np.int64), 1
     while 2 * reach <= SEEDS:
@@ -44,7 +46,14 @@ def window_runs(texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     stops = np.append(starts[1:], n)
     doc = np.searchsorted(texts.offsets, starts, "right") - 1
     whole = starts + WINDOW_BYTES <= texts.offsets[doc + 1]
-    return doc[whole], starts[whole], stops[whole], least[starts[whole]]
+    doc, starts, stops = doc[whole], starts[whole], stops[whole]
+    run = texts.hashes(starts, stops + WINDOW_BYTES - 1, lower=False).view(np.int64)
+    return doc, starts, stops, least[starts], run
+
+
+def _in_document(run: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """One number for a run in a document of a slice."""
+    return mix(run.view(np.uint64) + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def _repeats(runs: DataFrame) -> DataFrame:
@@ -103,26 +112,32 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
     ship_package(docs.sparkSession)
     texts = texts_of(docs).withColumn("content", F.xxhash64("text"))
 
-    def keys(rows: pa.RecordBatch, texts: TextSlice) -> dict:
-        doc, _, _, key = window_runs(texts)
-        pairs = np.unique(np.stack([doc, key]), axis=1) if len(doc) else np.zeros((2, 0), np.int64)
-        where = pa.array(pairs[0])
-        return {"doc_id": rows.column("doc_id").take(where), "key": pairs[1]}
-
-    def shared_runs(rows: pa.RecordBatch, texts: TextSlice) -> dict:
-        doc, start, stop, key = window_runs(texts)
-        wanted = rows.column("keys")
-        mine = np.repeat(np.arange(len(texts)), wanted.value_lengths().fill_null(0).to_numpy())
-        values = wanted.flatten().to_numpy()
-        both = np.zeros(len(doc) + len(mine), dtype=[("doc", np.int64), ("key", np.int64)])
-        both["doc"], both["key"] = np.concatenate([doc, mine]), np.concatenate([key, values])
-        held = np.isin(both[: len(doc)], both[len(doc) :])
-        doc, start, stop, key = doc[held], start[held], stop[held], key[held]
-        where = pa.array(doc)
+    def hashed(rows: pa.RecordBatch, texts: TextSlice) -> dict:
+        doc, _, _, key, run = window_runs(texts)
+        _, one = np.unique(_in_document(run, doc), return_index=True)
+        return {"doc_id": rows.column("doc_id").take(pa.array(doc[one])), "key": key[one], "run": run[one]}
+
+    def located(rows: pa.RecordBatch, texts: TextSlice) -> dict:
+        doc, start, stop, key, run = window_runs(texts)
+        here = _in_document(run, doc)
+
+        def listed(name: str) -> np.ndarray:
+            lists = rows.column(name)
+            owner = np.repeat(np.arange(len(texts)), lists.value_lengths().fill_null(0).to_numpy())
+            return np.flatnonzero(np.isin(here, _in_document(lists.flatten().to_numpy(), owner)))
+
+        whole, partial = listed("repeated"), listed("unsure")
+        # Repeated runs that follow each other are one range.
+        fresh = np.ones(len(whole) + 1, bool)
+        fresh[1:-1] = (doc[whole[1:]] != doc[whole[:-1]]) | (start[whole[1:]] != stop[whole[:-1]])
+        first, last = np.append(whole[fresh[:-1]], partial), np.append(whole[fresh[1:]], partial)
+        end = stop[last] + WINDOW_BYTES - 1
+        where = pa.array(doc[first])
+        texts_sent = [texts.data[a:b].tobytes() for a, b in zip(start[partial].tolist(), stop[partial] + WINDOW_BYTES - 1)]
         return {
-            "doc_id": rows.column("doc_id").take(where), "content": rows.column("content").take(where), "key": key,
-            "start": start - texts.offsets[doc],
-            "text": [texts.data[a : b + WINDOW_BYTES - 1].tobytes() for a, b in zip(start.tolist(), stop.tolist())],
+            "doc_id": rows.column("doc_id").take(where), "content": rows.column("content").take(where), "key": key[first],
+            "start": start[first] - texts.offsets[doc[first]], "end": end - texts.offsets[doc[first]],
+            "text": [None] * (len(first) - len(partial)) + texts_sent,
         }
 
     def cut(rows: pa.RecordBatch, texts: TextSlice) -> dict:
@@ -146,20 +161,29 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
         return out | {"doc_id": rows.column("doc_id")}
 
     by_key = Window.partitionBy("key")
-    found = map_slices(texts.where(F.col("doc_id").isNotNull()), "doc_id long, key long", keys)
+    found = map_slices(texts.where(F.col("doc_id").isNotNull()), "doc_id long, key long, run long", hashed)
+    later = F.col("doc_id") > F.col("owner")
     shared = (
-        found.select("*", F.min("doc_id").over(by_key).alias("least"), F.max("doc_id").over(by_key).alias("most"))
-        .where(F.col("least") < F.col("most"))
+        found.withColumn("owner", F.min("doc_id").over(Window.partitionBy("key", "run")))
+        .select("*", F.min("owner").over(by_key).alias("least"), F.max("owner").over(by_key).alias("most"))
+        .where(later | (F.col("least") < F.col("most")))
         .groupBy("doc_id")
-        .agg(F.collect_set("key").alias("keys"))
+        .agg(
+            F.collect_list(F.when(later, F.col("run"))).alias("repeated"),
+            F.collect_list(F.when(~later, F.col("run"))).alias("unsure"),
+        )
     )
-    # Each step is stored, so the shuffles of keys, of runs and of texts never fill the disks together.
-    runs = map_slices(
-        texts.join(stored(shared, "shared-keys"), "doc_id"),
-        "doc_id long, content long, key long, start long, text binary",
-        shared_runs,
+    # Each step is stored, so the shuffles of hashes, of runs and of texts never fill the disks together.
+    runs = stored(
+        map_slices(
+            texts.join(stored(shared, "shared-runs"), "doc_id"),
+            "doc_id long, content long, key long, start long, end long, text binary",
+            located,
+        ),
+        "runs",
     )
-    ranges = stored(_repeats(runs), "repeated-ranges")
+    whole = runs.where(F.col("text").isNull()).select("doc_id", "content", "start", "end")
+    ranges = whole.union(stored(_repeats(runs.where(F.col("text").isNotNull())), "repeated-ranges"))
     spans = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("content", "start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
     return map_slices(texts.join(spans, "doc_id", "left"), schema, cut)
