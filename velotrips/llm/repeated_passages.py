@@ -164,7 +164,8 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
     found = map_slices(texts.where(F.col("doc_id").isNotNull()), "doc_id long, key long, run long", hashed)
     later = F.col("doc_id") > F.col("owner")
     shared = (
-        found.withColumn("owner", F.min("doc_id").over(Window.partitionBy("key", "run")))
+        found.repartition("key")  # serves both windows
+        .withColumn("owner", F.min("doc_id").over(Window.partitionBy("key", "run")))
         .select("*", F.min("owner").over(by_key).alias("least"), F.max("owner").over(by_key).alias("most"))
         .where(later | (F.col("least") < F.col("most")))
         .groupBy("doc_id")
