@@ -80,6 +80,23 @@ def test_language_accuracy_on_held_out_rows(spark):
     assert {r.lang_pred for r in language_id.identify_languages(unlabelled, language_id.train(unlabelled)).collect()} == {"und"}
 
 
+def test_only_texts_in_learned_languages_are_kept(spark):
+    rng = random.Random(9)
+    parts = {"en": "the and ing ou sh er on", "de": "sch ein ung ber ich er ge"}
+    parts["xx"] = "zyw grzk plo wj kvi chrz ybu"  # an invented language that nothing was learned of
+
+    def text(lang):
+        return " ".join("".join(rng.choices(parts[lang].split(), k=rng.randrange(1, 4))) for _ in range(40))
+
+    learned = [(i, text(lang), lang) for i, lang in enumerate(["en", "de"] * 100)]
+    noise = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz   ", k=300))
+    new = [(1000 + i, text("xx") if i % 2 else noise(), None) for i in range(40)]
+    mixed = [(2000 + i, " ".join(text(lang) for lang in ("en", "de")), None) for i in range(10)]
+    docs = spark.createDataFrame(learned + new + mixed, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language_id.keep_known_languages(docs, language_id.train(docs)).collect()}
+    assert kept == {r[0] for r in learned + mixed}
+
+
 PLAIN_PII = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

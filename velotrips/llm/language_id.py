@@ -2,9 +2,11 @@
 
 A linear classifier for each family tells it from the others. Within the best family, a linear
 support vector machine for each pair of languages votes, so closely related languages are
-separated by models that saw only them. All models read the shares of hashed letter n-grams of the
-whole text, which makes their scores sums over the text. Each model is fitted in a task of its
-own, on a sample of bounded size.
+separated by models that saw only them. These models only choose between learned languages; whether
+a text is in any of them is told by how likely its n-grams are in that language, measured against
+the language's own texts. All models read the shares of hashed letter n-grams of the whole text,
+which makes their scores sums over the text. Each model is fitted in a task of its own, on a sample
+of bounded size.
 """
 
 from __future__ import annotations
@@ -32,7 +34,11 @@ FAMILIES = {
 FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs}
 N_FEATURES = 2048
 SAMPLE_PER_LANGUAGE = 500
-LEAST_SCORE = 0.2  # below it, a text resembles no learned language
+# A text may be so many times less typical of its language than all but a twentieth of the training
+# texts are, and shorter ones still less: they vary more.
+TOLERANCE, LEAST_TOLERANCE = 4, 2.5
+SHORT_LETTERS = 100
+WINDOW_BYTES = 256  # parts of a text that can be in different languages
 
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[97:123] = True
@@ -55,6 +61,7 @@ def _gram_codes(texts: TextSlice) -> np.ndarray:
 class Models:
     languages: dict[str, list[str]]  # by family
     weights: dict[str, np.ndarray]  # by model name; the last number is the offset
+    profiles: dict[str, np.ndarray]  # by language, likewise: 0 is typical of it, -1 the least of a long text
 
     @property
     def families(self) -> list[str]:
@@ -65,6 +72,10 @@ def _pair(a: str, b: str) -> str:
     return f"{a} or {b}"
 
 
+def _profile_of(lang: str) -> str:
+    return f"like {lang}"
+
+
 def _held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
@@ -95,25 +106,48 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Models:
             sides[b].append((_pair(a, b), 1.0))
 
     def work(rows: pa.RecordBatch, texts: TextSlice) -> dict:
-        codes = _gram_codes(texts)
+        codes, is_letter = _gram_codes(texts), IS_LETTER[LOWER[texts.data]]
         out: dict[str, list] = {"model": [], "side": [], "shares": []}
         for lang, a, b in zip(rows.column("lang").to_pylist(), texts.offsets[:-1], texts.offsets[1:]):
             shares = np.bincount(codes[:, a:b].ravel(), minlength=N_FEATURES) / max(1, b - a)
-            for model, side in sides[lang]:
+            found = [(model, side, shares) for model, side in sides[lang]]
+            if is_letter[a:b].any():
+                grams = codes[:, a:b][:, is_letter[a:b]]
+                found.append((_profile_of(lang), 1.0, np.bincount(grams.ravel(), minlength=N_FEATURES) / grams.shape[1]))
+            for model, side, shares in found:
                 for name, value in zip(out, (model, side, shares.astype(np.float32).tobytes())):
                     out[name].append(value)
         return out
 
+    profile_names = {_profile_of(lang): lang for lang in sides}
+
     def fitted(rows: pd.DataFrame) -> pd.DataFrame:
         x = np.stack([np.frombuffer(s, np.float32) for s in rows["shares"]])
-        return pd.DataFrame({"model": rows["model"][:1], "weights": [fit_machine(x, rows["side"].to_numpy()).tolist()]})
+        weights = fit_profile(x) if rows["model"].iloc[0] in profile_names else fit_machine(x, rows["side"].to_numpy())
+        return pd.DataFrame({"model": rows["model"][:1], "weights": [weights.tolist()]})
 
     fits = (
         map_slices(sample, "model string, side double, shares binary", work)
         .groupBy("model")
         .applyInPandas(fitted, "model string, weights array<double>")
     )
-    return Models(languages, {r["model"]: np.array(r["weights"]) for r in fits.collect()})
+    weights = {r["model"]: np.array(r["weights"]) for r in fits.collect()}
+    profiles = {lang: weights.pop(name) for name, lang in profile_names.items() if name in weights}
+    return Models(languages, weights, profiles)
+
+
+def fit_profile(x: np.ndarray) -> np.ndarray:
+    """Weights and offset of the mean log-likelihood of a text's n-grams in the language of the rows.
+
+    Each row is measured by the n-grams of the others, as a new text would be. The median row scores
+    0, and -1 is the limit that the spread of the rows sets.
+    """
+    x = x.astype(np.float64)
+    total, unseen = x.sum(axis=0), 1 / (400 * len(x))
+    others = np.maximum(total - x, 0) / max(1, len(x) - 1)
+    typical, low = np.quantile((x * np.log(others + unseen)).sum(axis=1), [0.5, 0.05])
+    limit = max(LEAST_TOLERANCE, TOLERANCE * (typical - low))
+    return np.append(np.log(total / len(x) + unseen), -typical) / limit
 
 
 def fit_machine(x: np.ndarray, side: np.ndarray, slack: float = 0.02, steps: int = 12) -> np.ndarray:
@@ -173,6 +207,26 @@ def _predicted(models: Models, texts: TextSlice) -> tuple[list[str], list[float]
     return langs, sure
 
 
+def _recognised(models: Models, texts: TextSlice) -> np.ndarray:
+    """Whether each text is as likely in learned languages as their own texts are. Every window counts
+    by the language it fits best, so a text may mix learned languages."""
+    codes, is_letter = _gram_codes(texts), IS_LETTER[LOWER[texts.data]]
+    n = -(-np.diff(texts.offsets) // WINDOW_BYTES)
+    owner = np.repeat(np.arange(len(texts)), n)
+    starts = texts.offsets[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)) * WINDOW_BYTES
+    ends = np.minimum(starts + WINDOW_BYTES, texts.offsets[owner + 1])
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        total = np.concatenate([[0], np.cumsum(values)])
+        return total[ends] - total[starts]
+
+    best = np.full(len(owner), -np.inf)
+    for weights in models.profiles.values():
+        best = np.maximum(best, sums((weights[codes].sum(axis=0) + weights[-1]) * is_letter))
+    letters = np.maximum(np.bincount(owner, sums(is_letter), minlength=len(texts)), 1)
+    return np.bincount(owner, best, minlength=len(texts)) / letters >= -np.sqrt(1 + SHORT_LETTERS / letters)
+
+
 def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
     """Predicted language of each document's whole text, one row per input row.
 
@@ -190,19 +244,19 @@ def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
     return predicted.select("doc_id", _held_out("doc_id").alias("held_out"), "lang_pred", "score")
 
 
-def keep_known_languages(docs: DataFrame, models: Models, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The documents whose text is in a learned language, with all their columns.
+def keep_known_languages(docs: DataFrame, models: Models) -> DataFrame:
+    """The documents whose text is in learned languages, with all their columns.
 
-    Dropped are texts that are ``und`` and those that no model recognises. A missing ``lang`` is
-    filled with the prediction.
+    Dropped are texts that are ``und`` and those whose n-grams are too unlikely in every learned
+    language. A missing ``lang`` is filled with the prediction.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def work(rows: pa.RecordBatch, texts: TextSlice) -> dict:
-        langs, scores = _predicted(shared.value, texts)
+        langs, _ = _predicted(shared.value, texts)
         out = dict(zip(rows.schema.names, rows.columns))
         out["lang"] = pc.coalesce(out["lang"], pa.array(langs, out["lang"].type))
-        keep = pa.array([s >= least_score and x != UNKNOWN for x, s in zip(langs, scores)])
+        keep = pa.array(_recognised(shared.value, texts) & (np.array(langs, object) != UNKNOWN))
         return {name: column.filter(keep) for name, column in out.items()}
 
     return map_slices(docs, ", ".join(f"`{n}` {t}" for n, t in docs.dtypes), work)
