@@ -138,6 +138,14 @@ def test_identifiers_found_by_context(spark):
     assert got[12] == "context:19:29" and got[13] == ""
 
 
+def test_identifiers_found_through_other_identifiers(spark):
+    owners = [f"account owner: user{i}@site.org now" for i in range(40)] + [f"account owner: AB-9981{i}-X now" for i in range(6)]
+    holders = [f"the passport number AB-9981{i}-X is his" for i in range(6)]
+    texts = [*owners, *holders, "the passport number ZK-55123-Q is hers", "a random thing 8812345 left"]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(_docs(spark, texts)).collect()}
+    assert all(got[i] == "context:20:30" for i in range(46, 53)) and got[53] == ""
+
+
 def test_contamination(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcdefghijklm", k=rng.randrange(3, 7)))

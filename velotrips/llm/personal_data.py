@@ -24,7 +24,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_KIND = "context"
 PASSES = 3
 TRUSTED_SCORE = 0.8
-TRUSTED_SEEDS = 5  # different seeds that a pattern must precede
+TRUSTED_SEEDS = 5  # different seeds, or instances of trusted patterns, that a pattern must precede
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -94,14 +94,15 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
     """Score patterns and instances against each other; the patterns worth trusting.
 
     A pattern scores the mean of its instances, an instance that is no seed the score of its best
-    pattern that saw enough seeds. Mentions are counted per pair first, so a pattern or an instance
+    pattern that saw enough seeds. An instance that a trusted pattern backs counts as a seed in the
+    next pass, so patterns that never precede a seed can be trusted too. Mentions are counted per pair first, so a pattern or an instance
     that is repeated everywhere costs one row.
     """
     pairs = mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
-    scored = pairs.withColumn("score", F.col("seed").cast("double"))
+    scored = pairs.withColumn("score", F.col("seed").cast("double"))  # a seed scores 1
     for step in range(PASSES):
         patterns = scored.groupBy("pattern").agg(
-            F.avg("score").alias("pattern_score"), F.sum(F.col("seed").cast("long")).alias("seeds")
+            F.avg("score").alias("pattern_score"), F.count_if(F.col("score") >= TRUSTED_SCORE).alias("seeds")
         )
         patterns = patterns.where(F.col("seeds") >= TRUSTED_SEEDS)
         if step < PASSES - 1:
