@@ -131,6 +131,12 @@ def test_personal_data_spans(spark):
         assert ",".join(s for s in got[i].spans.split(",") if s and not s.startswith("context")) == want
 
 
+def test_personal_data_in_very_long_runs(spark):
+    texts = [f"{'0' * 5000}10.0.0.1", ":" * 1_000_000 + "1", "a:" * 300_000 + "7" * 4, "x" * 1_000_000 + "@", "1-" * 300_000]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(_docs(spark, texts)).collect()}
+    assert got == {0: "ip:0:5008", 1: "", 2: "", 3: "", 4: ""}
+
+
 def test_identifiers_found_by_context(spark):
     seeds = [f"please write account owner: user{i}@site.org now" for i in range(12)]
     texts = [*seeds, "the account owner: AB-99817-X left", "a random thing 8812345 left"]

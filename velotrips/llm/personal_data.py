@@ -32,7 +32,7 @@ IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # An identifier of unknown form: letters, digits and joining marks, at least five digits.
-IDENTIFIER = re.compile(r"(?<![^\s\"'(:=#])(?=(?:[^\s0-9]*[0-9]){5})[A-Za-z0-9][A-Za-z0-9._/-]*[A-Za-z0-9]")
+IDENTIFIER = re.compile(r"(?<![^\s\"'(:=#])(?=(?:[A-Za-z._/-]*[0-9]){5})[A-Za-z0-9][A-Za-z0-9._/-]*[A-Za-z0-9]")
 BEFORE = re.compile(r"([^\W\d_]+)[\s:=#\"'(]+([^\W\d_]+)[\s:=#\"'(]*$")
 IDENTIFIER_REACH, BEFORE_REACH = 64, 60
 
@@ -61,9 +61,14 @@ def _passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _is_octet(digits: str) -> bool:
+    value = digits.lstrip("0") or "0"
+    return len(value) < 4 and int(value) < 256
+
+
 def find_by_form(text: str) -> list[Span]:
     found = _emails(text)
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(g.lstrip("0")) < 4 and int(g) < 256 for g in m.groups())]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(_is_octet(g) for g in m.groups())]
     for m in CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0]) if m.end() - m.start() <= 37 else ""
         if 12 <= len(digits) <= 19 and _passes_luhn(digits):
@@ -95,8 +100,8 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
 
     A pattern scores the mean of its instances, an instance that is no seed the score of its best
     pattern that saw enough seeds. An instance that a trusted pattern backs counts as a seed in the
-    next pass, so patterns that never precede a seed can be trusted too. Mentions are counted per pair first, so a pattern or an instance
-    that is repeated everywhere costs one row.
+    next pass, so patterns that never precede a seed can be trusted too. Mentions are counted per pair
+    first, so a pattern or an instance that is repeated everywhere costs one row.
     """
     pairs = mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
     scored = pairs.withColumn("score", F.col("seed").cast("double"))  # a seed scores 1
