@@ -179,18 +179,19 @@ def test_report_invariants(spark, odd_dir):
     assert all(r.weekend_rides + r.weekday_rides == r.total_rides for r in riders)
 
 
-def test_rows_in_periods_list_and_join_agree(spark, sf_small):
+def test_rows_in_periods_equal_a_filter_on_the_file_period(spark, sf_small):
     from velotrips.operators.cleaning import file_period, rows_in_periods
     from velotrips.sources.landing import ride_records
 
     records = ride_records(spark, sf_small)
-    listed = rows_in_periods(records, 202303, 202406)
-    joined = rows_in_periods(records, 202303, 202406, max_listed=2)
-    assert listed.count() == joined.count() > 0
-    assert listed.exceptAll(joined).count() == 0
-    periods = {(r.year, r.month) for r in file_period(listed).select("year", "month").distinct().collect()}
-    assert all(202303 <= y * 100 + m <= 202406 for y, m in periods)
-    assert "LeftSemi" in joined._jdf.queryExecution().optimizedPlan().toString()
+    chosen = rows_in_periods(records, 202303, 202406)
+    listed = [
+        r.source_file for r in file_period(records.select("source_file").distinct()).collect()
+        if (2023, 3) <= (r.year, r.month) <= (2024, 6)
+    ]
+    filtered = records.where(records.source_file.isin(listed))
+    assert chosen.columns == records.columns and 0 < filtered.count() < records.count()
+    assert chosen.exceptAll(filtered).isEmpty() and filtered.exceptAll(chosen).isEmpty()
 
 
 member_values = st.sampled_from(["member", "casual", "Member", "CASUAL", " member", "member ", None])
