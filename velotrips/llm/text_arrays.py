@@ -61,13 +61,16 @@ class TextSlice:
     def raw(self, i: int) -> bytes:
         return self.data[self.offsets[i] : self.offsets[i + 1]].tobytes()
 
-    def words(self, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, between: np.ndarray = IS_SPACE, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end byte of every word, and where each document's words begin in them.
-        ``between`` tells for each byte value whether it separates words."""
+        ``between`` tells for each byte value whether it separates words. A word also ends at the
+        bytes ``cuts``, where another begins."""
         inside = np.zeros(len(self.data) + 1, bool)
         inside[:-1] = ~between[self.data]
         fresh = np.zeros(len(self.data) + 1, bool)
         fresh[self.offsets] = True
+        if cuts is not None:
+            fresh[cuts] = True
         before = np.concatenate(([False], inside[:-1]))
         starts = np.flatnonzero(inside & (~before | fresh))
         ends = np.flatnonzero(before & (~inside | fresh))
