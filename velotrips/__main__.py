@@ -1,6 +1,7 @@
 """Command line for the scheduled jobs, for use with ``spark-submit``.
 
     spark-submit --py-files velotrips.zip -m velotrips clean --input /landing/raw --output /lake/cleaned
+    python -m velotrips land --archives /landing/archives --period 202407 --output /landing/raw
     python -m velotrips refresh --archives /landing/archives --period 202407 \\
         --store /lake/cleaned --table warehouse.monthly_trips
     python -m velotrips backfill --records /lake/ride_records --first 202301 --last 202412 \\
@@ -30,6 +31,12 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--output", required=True, help="root of the cleaned Parquet store")
     clean.add_argument("--period", help="YYYYMM for every row instead of the file names' periods")
     clean.add_argument("--files-per-period", type=int, help="files written per period")
+    clean.add_argument("--no-line-breaks", action="store_true", help="no field holds a line break: split large files")
+
+    land = sub.add_parser("land", help="unpack one period's ZIP archives into the raw CSV landing folder")
+    land.add_argument("--archives", required=True, help="landing folder of ZIP archives")
+    land.add_argument("--period", required=True, help="YYYYMM")
+    land.add_argument("--output", required=True, help="root of the raw CSV folders, one per period")
 
     refresh = sub.add_parser("refresh", help="whole monthly run from one period's ZIP archives")
     refresh.add_argument("--archives", required=True, help="landing folder of ZIP archives")
@@ -58,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--output", required=True)
     ingest.add_argument("--checkpoint", required=True)
     ingest.add_argument("--max-files-per-trigger", type=int)
+    ingest.add_argument("--no-line-breaks", action="store_true", help="no field holds a line break: split large files")
+
     load = sub.add_parser("load", help="load stored months that pass the ride id checks into the monthly table")
     load.add_argument("--store", required=True)
     load.add_argument("--table", required=True)
@@ -73,8 +82,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         from velotrips.plans.storage_jobs import clean_trip_files
 
         period = parse_period(args.period) if args.period else None
-        stored = clean_trip_files(spark, args.input, args.output, period, args.files_per_period)
+        stored = clean_trip_files(spark, args.input, args.output, period, args.files_per_period, not args.no_line_breaks)
         result = {"periods": sorted(tuple(r) for r in stored.select("year", "month").distinct().collect())}
+    elif args.command == "land":
+        from velotrips.plans.archive_jobs import land_archive_month
+        from velotrips.sources.archives import read_archive_folder
+
+        archives = read_archive_folder(spark, args.archives, args.period)
+        landed, unusable = land_archive_month(spark, archives, args.period, args.output)
+        result = {"rows": landed.count(), "unusable_archives": unusable}
     elif args.command == "refresh":
         from velotrips.plans.monthly import refresh_month
         from velotrips.sources.archives import read_archive_folder
@@ -106,7 +122,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     else:
         from velotrips.streaming.ingest import incremental_ingest
 
-        incremental_ingest(spark, args.landing, args.output, args.checkpoint, args.max_files_per_trigger)
+        incremental_ingest(spark, args.landing, args.output, args.checkpoint, args.max_files_per_trigger,
+                           not args.no_line_breaks)
         result = {"output": args.output}
     print(json.dumps(result, default=str))
     return result
