@@ -67,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--max-files-per-trigger", type=int)
     ingest.add_argument("--no-line-breaks", action="store_true", help="no field holds a line break: split large files")
 
+    forecast = sub.add_parser("forecast", help="forecast daily departures per station from the monthly table")
+    forecast.add_argument("--table", required=True)
+    forecast.add_argument("--output", required=True, help="folder of the tables tested, errors and next_month")
+
     load = sub.add_parser("load", help="load stored months that pass the ride id checks into the monthly table")
     load.add_argument("--store", required=True)
     load.add_argument("--table", required=True)
@@ -119,6 +123,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         result = {"table": args.table, "kept_back": sorted(kept_back)}
         if kept_back:
             raise SystemExit(f"months that fail the ride id checks were not loaded: {', '.join(sorted(kept_back))}")
+    elif args.command == "forecast":
+        from velotrips.operators.enrichment import enrich_trips
+        from velotrips.operators.staging import stage_trips
+        from velotrips.plans.forecast_jobs import publish_forecast
+
+        tables = publish_forecast(enrich_trips(stage_trips(spark.table(args.table))), args.output)
+        result = {"tables": tables, "errors": spark.read.parquet(tables["errors"]).first().asDict()}
     else:
         from velotrips.streaming.ingest import incremental_ingest
 
