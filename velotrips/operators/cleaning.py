@@ -50,9 +50,17 @@ def file_period(raw: DataFrame, file_column: str = "source_file", with_valid: bo
 
 def rows_in_periods(raw: DataFrame, first: int, last: int, file_column: str = "source_file") -> DataFrame:
     """Rows whose source file's period index (year * 100 + month) lies in [first, last]; a test of
-    the file name in the scan's own stage, whatever the number of files."""
-    index = F.col("year") * 100 + F.col("month")
-    return file_period(raw, file_column).where(index.between(first, last)).select(*raw.columns)
+    the file name in the scan's own stage, whatever the number of files.
+
+    The test goes through a one-element array, so that the name is searched once per row. As a plain
+    condition it would be repeated for every use of the year and month.
+    """
+
+    def inside(code: Column) -> Column:
+        period = period_of_code(code)
+        return (period["year"] * 100 + period["month"]).between(first, last)
+
+    return raw.where(F.exists(F.array(period_code(F.col(file_column))), inside))
 
 
 def cleaned_columns(started_at: Column, ended_at: Column) -> list[Column]:
