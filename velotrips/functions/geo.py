@@ -41,3 +41,10 @@ def great_circle_km(start_lat: Column, start_lng: Column, end_lat: Column, end_l
     lng2 = _radians(nan_to_null(end_lng))
     cosine = F.cos(lat1) * F.cos(lat2) * F.cos(lng2 - lng1) + F.sin(lat1) * F.sin(lat2)
     return F.lit(EARTH_RADIUS_KM) * F.acos(clamp_unit(cosine))
+
+
+def great_circle_sql(start_lat: str, start_lng: str, end_lat: str, end_lng: str) -> str:
+    """The same formula as SQL text, for coordinates that are NULL where unknown."""
+    lat1, lng1, lat2, lng2 = (f"({x} * {PI!r} / 180.0)" for x in (start_lat, start_lng, end_lat, end_lng))
+    cosine = f"cos({lat1}) * cos({lat2}) * cos({lng2} - {lng1}) + sin({lat1}) * sin({lat2})"
+    return f"{EARTH_RADIUS_KM!r} * acos(least(1.0, greatest(-1.0, {cosine})))"

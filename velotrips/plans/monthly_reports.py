@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotrips.functions.geo import great_circle_sql
+from velotrips.functions.times import OFF_PEAK, TIME_BANDS
 from velotrips.operators.enrichment import enrich_trips
 from velotrips.operators.reports import peak_usage, rider_behaviour, rider_time_patterns, station_popularity
 from velotrips.operators.staging import rebuild_timestamps, stage_trips
@@ -78,33 +80,17 @@ FROM loaded_trips
 WHERE ride_id IS NOT NULL AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL
 """
 
+# Times come from the epoch seconds, which the jobs do not use, and bands from the library's constants.
 ENRICHED_TRIPS_SQL = f"""
-WITH staged AS ({STAGED_TRIPS_SQL}),
-measured AS (
-  SELECT *,
-         CAST(hour(started_at) AS BIGINT) AS start_hour,
-         CAST(dayofweek(started_at) + 1 AS BIGINT) AS day_of_week,
-         date_sub('minute', started_at, ended_at) AS elapsed,
-         cos(start_lat * 3.14159265359 / 180) * cos(end_lat * 3.14159265359 / 180)
-           * cos(end_lng * 3.14159265359 / 180 - start_lng * 3.14159265359 / 180)
-           + sin(start_lat * 3.14159265359 / 180) * sin(end_lat * 3.14159265359 / 180) AS c
-  FROM staged
-  WHERE start_lat IS NOT NULL AND start_lng IS NOT NULL AND end_lat IS NOT NULL AND end_lng IS NOT NULL
-    AND NOT isnan(CAST(CAST(start_lat AS VARCHAR) AS DOUBLE)) AND NOT isnan(CAST(CAST(start_lng AS VARCHAR) AS DOUBLE)) AND NOT isnan(CAST(CAST(end_lat AS VARCHAR) AS DOUBLE)) AND NOT isnan(CAST(CAST(end_lng AS VARCHAR) AS DOUBLE))
-)
 SELECT ride_id, rideable_type, start_station_id, start_station_name, end_station_id, end_station_name,
-       start_lat, start_lng, end_lat, end_lng, started_at, ended_at, member_casual,
-       CAST(coalesce(elapsed, duration_minutes) AS DOUBLE) AS ride_duration_minutes,
-       start_hour, day_of_week,
-       CASE WHEN start_hour BETWEEN 6 AND 10 THEN 'Morning Rush'
-            WHEN start_hour BETWEEN 11 AND 15 THEN 'Midday'
-            WHEN start_hour BETWEEN 16 AND 19 THEN 'Evening Rush'
-            ELSE 'Off Peak' END AS time_of_day,
-       day_of_week IN (1, 7) AS is_weekend_ride,
-       6371 * acos(greatest(-1.0, least(1.0, c))) AS ride_distance_km,
-       year, month
-FROM measured
-WHERE elapsed > 0 AND 6371 * acos(greatest(-1.0, least(1.0, c))) < 100
+       start_lat, start_lng, end_lat, end_lng, begun AS started_at, make_timestamp(end_timestamp * 1000000) AS ended_at,
+       membership AS member_casual, CAST(minutes AS DOUBLE) AS ride_duration_minutes, hour(begun) AS start_hour,
+       isodow(begun) % 7 + 1 AS day_of_week,
+       coalesce({", ".join(f"if(hour(begun) IN {tuple(range(low, high + 1))}, '{name}', NULL)" for low, high, name in TIME_BANDS)}, '{OFF_PEAK}') AS time_of_day,
+       isodow(begun) > 5 AS is_weekend_ride, km AS ride_distance_km, year, month
+FROM (SELECT *, make_timestamp(start_timestamp * 1000000) AS begun, (end_timestamp - start_timestamp) // 60 AS minutes,
+             {great_circle_sql("start_lat", "start_lng", "end_lat", "end_lng")} AS km FROM loaded_trips)
+WHERE minutes >= 1 AND km < 100 AND ride_id IS NOT NULL AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL
 """
 
 LATEST_PERIOD_FILTER = "year * 100 + month = (SELECT max(year * 100 + month) FROM loaded_trips)"
