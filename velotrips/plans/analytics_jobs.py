@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velotrips.operators import analytics
+from velotrips.operators.feed_changes import monthly_feed_changes
 from velotrips.operators.identity import station_identity_groups
 from velotrips.operators.quality import speed_outliers
 from velotrips.operators.reports import station_popularity
 from velotrips.plans.monthly_reports import BY_PERIOD, ENRICHED_TRIPS_SQL, STATION_POPULARITY_BY_MONTH_SQL, enriched_loaded
-from velotrips.sources.landing import ride_records
+from velotrips.sources.landing import loaded_trips, ride_records
 
 
 def run_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +57,10 @@ def run_station_bike_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.station_bike_mix(enriched_loaded(spark, tables_dir))
 
 
+def run_monthly_feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_feed_changes(loaded_trips(spark, tables_dir))
+
+
 def run_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speed_outliers(enriched_loaded(spark, tables_dir))
 
