@@ -52,4 +52,5 @@ def test_next_month_is_published(spark, data_root, tmp_path):
         tables = publish_forecast(enriched, f"{tmp_path}/out")
     coming = spark.read.parquet(tables["next_month"])
     assert {r[0] for r in coming.select(F.trunc("ride_date", "month")).distinct().collect()} == {dt.date(2025, 1, 1)}
+    assert [r.period for r in coming.select("period").distinct().collect()] == ["202501"]
     assert coming.where("predicted > 0").count() == coming.count() > 1000 and spark.read.parquet(tables["errors"]).count() == 1

@@ -14,7 +14,6 @@ from velotrips.sources.archives import (
     extract_archives,
     typed_records,
     unpack_with_status,
-    unusable_archives,
 )
 from velotrips.sources.csv_files import CSV_OPTIONS, read_landed_csv
 from velotrips.sources.store import write_one_period
@@ -92,7 +91,3 @@ def run_land_archive_month(
     chosen = period or latest_usable_period(archives)
     landed, _ = land_archive_month(spark, archives, chosen, landing_root or fresh_dir(spark, "landing"))
     return landed
-
-
-def run_unusable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unusable_archives(archive_manifest(trip_archives(spark, tables_dir)))

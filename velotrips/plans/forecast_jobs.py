@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from velotrips.functions.periods import period_key
 from velotrips.operators.forecast import daily_departures, forecast_errors, forecast_month, month_after, tested_forecast
 from velotrips.plans.monthly_reports import enriched_loaded
 from velotrips.session import fresh_dir, stored
@@ -12,7 +14,7 @@ from velotrips.session import fresh_dir, stored
 def publish_forecast(enriched: DataFrame, output: str) -> dict[str, str]:
     """Write three Parquet tables below ``output``: ``tested`` (the latest month forecast from earlier trips, with
     the actual departures), ``errors`` (of the forecast and of the plain average) and ``next_month`` (forecast
-    from all trips). Each is replaced as a whole."""
+    from all trips, with its ``period`` as YYYYMM). Each is replaced as a whole."""
     spark = enriched.sparkSession
     daily = stored(daily_departures(enriched), "daily-departures")
     tables = {name: f"{output.rstrip('/')}/{name}" for name in ("tested", "errors", "next_month")}
@@ -20,7 +22,8 @@ def publish_forecast(enriched: DataFrame, output: str) -> dict[str, str]:
     tested.write.mode("overwrite").parquet(tables["tested"])
     forecast_errors(spark.read.parquet(tables["tested"])).write.mode("overwrite").parquet(tables["errors"])
     if month:
-        forecast_month(daily, month_after(month)).drop("plain").write.mode("overwrite").parquet(tables["next_month"])
+        coming = forecast_month(daily, month_after(month)).drop("plain")
+        coming.withColumn("period", period_key(F.col("ride_date"))).write.mode("overwrite").parquet(tables["next_month"])
     return tables
 
 
