@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrips.operators import fleet
+from velotrips.operators import fleet, rebalancing, stations
 from velotrips.operators.cleaning import clean_trips
+from velotrips.session import stored
 from velotrips.sources.landing import ride_records
 
 
@@ -19,3 +20,8 @@ def run_dock_capacity_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_fleet_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.fleet_in_use(_rides(spark, tables_dir, "rideable_type"))
+
+
+def run_overnight_rebalancing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    directory = stored(stations.station_directory(ride_records(spark, tables_dir)), "station-directory")
+    return rebalancing.overnight_rebalancing(_rides(spark, tables_dir, "start_station_id", "end_station_id"), directory)
