@@ -6,6 +6,8 @@
         --store /lake/cleaned --table warehouse.monthly_trips
     python -m velotrips backfill --records /lake/ride_records --first 202301 --last 202412 \\
         --store /lake/cleaned --table warehouse.monthly_trips
+    python -m velotrips restate --records /lake/ride_records --published-at '2024-06-15 00:00:00' \\
+        --table warehouse.monthly_trips
     python -m velotrips models --table warehouse.monthly_trips --period 202407
     python -m velotrips ingest --landing /landing/raw --output /lake/ingested --checkpoint /chk/ingest
 """
@@ -54,6 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--table", required=True)
     backfill.add_argument("--analytics-schema", default="analytics_data")
 
+    restate = sub.add_parser("restate", help="publish again the months that files landed since a given time have changed")
+    restate.add_argument("--records", required=True, help="Parquet of raw rows with source_file and landed_at")
+    restate.add_argument("--published-at", help="UTC time of the last publication; without it every month is new")
+    restate.add_argument("--table", required=True)
+    restate.add_argument("--analytics-schema", default="analytics_data")
+
     models = sub.add_parser("models", help="views and report tables of one period of the monthly table")
     models.add_argument("--table", required=True)
     models.add_argument("--period", required=True)
@@ -110,6 +118,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         records = spark.read.parquet(args.records)
         result = {"tables": backfill_months(spark, records, args.first, args.last, args.store, args.table,
                                             args.analytics_schema)}
+    elif args.command == "restate":
+        from velotrips.plans.monthly import restate_months
+
+        moved = restate_months(spark, spark.read.parquet(args.records), args.published_at, args.table, args.analytics_schema)
+        result = {"months": [r.asDict() for r in moved.orderBy("year", "month").collect()]}
     elif args.command == "models":
         from velotrips.plans.monthly import build_monthly_models
 
