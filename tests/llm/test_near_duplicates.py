@@ -5,6 +5,7 @@ import re
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from velotrips.llm import near_duplicates
 from velotrips.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -47,6 +48,36 @@ def test_groups_equal_comparison_of_all_pairs(spark, monkeypatch, block_rows):
     assert all(got[i].n_shingles == len(_shingles(t)) and got[i].kept == (got[i].component_id == i) for i, t in rows)
 
 
+def _chain(length, seed=19):
+    """Texts made up for the test: each is half new against the one before; every fifth has a near copy."""
+    rng = random.Random(seed)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(40 * length + 200)]
+    texts = []
+    for k in range(length):
+        text = words[40 * k : 40 * k + 200]
+        texts.append(" ".join(text))
+        if k % 5 == 0:
+            texts.append(" ".join(text[:-2]))
+    return list(enumerate(texts))
+
+
+def test_chains_of_half_similar_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 5)
+    compared, links = [], near_duplicates._links_in_groups
+
+    def counted(rows, key, payload, alike_for):
+        if "shingles" in payload:
+            compared.append(rows.agg(F.sum(F.ceil(F.col("n") / 5))).first()[0])
+        return links(rows, key, payload, alike_for)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_groups", counted)
+    for length in (240, 480):
+        rows = _chain(length)
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert {r.doc_id: r.component_id for r in group_near_duplicates(docs).collect()} == _groups(rows)
+    assert compared[1] < 2.2 * compared[0]  # twice the documents
+
+
 def test_missing_and_repeated_ids(spark):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (None, "only here"), (9, "p q r"), (9, "a b c d e f"), (2, "p q r"), (2, "p q r")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

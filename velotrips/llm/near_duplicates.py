@@ -10,7 +10,8 @@ least 0.75; linked documents, directly or through others, form a group.
    places have a chunk with at most one difference, so each chunk is looked up four times, with
    one symbol left out: no pair within that distance is missed.
 4. Classes that meet in a lookup and are within the distance form clusters.
-5. Inside a cluster the full shingle sets decide. The links found are joined into groups.
+5. Inside a cluster the full shingle sets decide. The links found are joined into groups. In a large
+   cluster that weak links chain together, only classes that share a lookup are compared.
 
 Lookups and clusters that many classes share are cut into blocks, and each pair of blocks is
 compared by a task of its own. A task reports a spanning forest of the links it finds, never all
@@ -24,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrips.llm.text_arrays import TextSlice, map_slices, mix, shingle_hashes, texts_of
@@ -178,8 +179,8 @@ def _near_sets(table: pa.Table) -> Callable:
     return alike
 
 
-def _clusters(classes: DataFrame) -> DataFrame:
-    """Classes connected by signatures within the distance: ``node``, ``component``."""
+def _looked_up(classes: DataFrame) -> DataFrame:
+    """The lookup keys of every class: ``key``, ``node``."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,13 +190,48 @@ def _clusters(classes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(found.ravel()), pa.array(node)], ["key", "node"])
 
     ship_package(classes.sparkSession)
-    looked_up = classes.mapInArrow(keys, "key long, node long")
+    return classes.select("node", "signature").mapInArrow(keys, "key long, node long")
+
+
+def _clusters(classes: DataFrame) -> DataFrame:
+    """Classes connected by signatures within the distance: ``node``, ``component``."""
+    looked_up = _looked_up(classes)
     shared = looked_up.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     met = looked_up.join(shared, "key").join(classes, "node")
     links = _links_in_groups(met, "key", ["signature"], _near_signatures)
     return connected_components(stored(links, "signature-links"))
 
 
+def _compared_rows(n: Column) -> Column:
+    """Rows that comparing a group of ``n`` takes, each block meeting every other."""
+    return n * F.ceil(n / BLOCK_ROWS)
+
+
+def _meeting_places(classes: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Where the classes of a cluster are compared: ``node``, ``signature`` and ``places``, a list of (``place``, ``n``).
+
+    As a rule that is the cluster. Half-similar documents can chain into a cluster of many blocks, though, of
+    which most pairs share no lookup. Where it takes fewer rows, members meet by lookup once more.
+    """
+    place = lambda key: F.struct(F.xxhash64("cluster", key).alias("place"), "n")
+    whole = lambda rows: rows.select("node", "signature", F.array(place(F.lit(None))).alias("places"))
+    sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.count(F.lit(1)).alias("n"))
+    members = clusters.withColumnRenamed("component", "cluster").join(sizes, "cluster").join(classes, "node")
+    if sizes.where(F.col("n") > BLOCK_ROWS).isEmpty():
+        return whole(members)
+    large = members.where(F.col("n") > BLOCK_ROWS)
+    met = _looked_up(large).join(large.select("node", "cluster"), "node")
+    lookups = met.groupBy("cluster", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    fewer = lookups.groupBy("cluster").agg(F.sum(_compared_rows(F.col("n"))).alias("by_lookup")).join(
+        large.groupBy("cluster").agg(F.first("n").alias("n")), "cluster"
+    )
+    fewer = stored(fewer.where(F.col("by_lookup") < _compared_rows(F.col("n"))).select("cluster"), "chained-clusters")
+    spread = met.join(lookups.join(fewer, "cluster", "left_semi"), ["cluster", "key"]).groupBy("node").agg(
+        F.collect_list(place("key")).alias("places")  # at most one for each of a signature's lookups
+    )
+    return whole(members.join(fewer, "cluster", "left_anti")).union(spread.join(members.select("node", "signature"), "node").select("node", "signature", "places"))
+
+
 def _confirmed_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> DataFrame:
     """Links between classes of a cluster whose full shingle sets are similar enough."""
 
@@ -203,19 +239,16 @@ def _confirmed_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -
         starts, ends, firsts = texts.words()
         words = texts.hashes(starts, ends)
         sets = [np.unique(shingle_hashes(words[a:b])) for a, b in zip(firsts[:-1], firsts[1:])]
-        out = {name: rows.column(name) for name in ("node", "cluster", "n", "signature")}
-        return out | {"shingles": [s.tobytes() for s in sets]}
+        return {name: rows.column(name) for name in ("node", "signature", "places")} | {"shingles": [s.tobytes() for s in sets]}
 
-    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    members = clusters.join(sizes, "component").join(classes, "node")
-    members = members.select("node", F.col("component").alias("cluster"), "n", "signature")
-    texts = texts_of(docs).join(members, F.col("doc_id") == F.col("node"))
+    places = _meeting_places(classes, clusters)
+    texts = texts_of(docs).join(places, F.col("doc_id") == F.col("node"))
     sets = map_slices(
-        texts.select("node", "cluster", "n", "signature", "text"),
-        "node long, cluster long, n long, signature binary, shingles binary",
+        texts.select("node", "signature", "places", "text"),
+        "node long, signature binary, places array<struct<place: long, n: long>>, shingles binary",
         work,
-    )
-    return _links_in_groups(sets, "cluster", ["signature", "shingles"], _near_sets)
+    ).select("node", "signature", "shingles", F.inline("places"))
+    return _links_in_groups(sets, "place", ["signature", "shingles"], _near_sets)
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
